@@ -61,7 +61,7 @@ def java_string_hash(text) -> Column:
     t = _col(text)
     hexed = F.hex(F.encode(t, "UTF-16BE"))
     units = F.transform(
-        F.sequence(F.lit(0), F.length(hexed) / 4 - 1),
+        F.sequence(F.lit(0), (F.length(hexed) / 4).cast("int") - 1),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"))
     folded = F.aggregate(units, F.lit(0).cast("long"),
                          lambda acc, u: F.pmod(acc * 31 + u, F.lit(4294967296)))
