@@ -169,3 +169,31 @@ WITH f AS (SELECT path, arg_min(line, line_no) AS h, count(*) AS n FROM staged_l
 SELECT regexp_replace(h, '\\r$', '') AS header, count(*) AS files, sum(n) AS lines
 FROM f GROUP BY 1
 """
+
+
+def single_file_sink(spark: SparkSession, root: str, target_dir: str | None = None) -> DataFrame:
+    """Publish each staged path as one file of its lines in order, named by
+    its base name without .gz, and return ``name, pos, line`` read back."""
+    from sluice.functions.text import base_name
+    from sluice.plans.clean import published_name
+    from sluice.session import fresh_dir
+    from sluice.sinks.single_file import publish_single_files
+    from sluice.sources.text import scan_lines
+
+    target = target_dir or fresh_dir(spark, "single-files")
+    lines = _staged(spark, root).withColumn("name", published_name(F.col("path")))
+    clash = (lines.select("path", "name").distinct().groupBy("name").count()
+             .where("count > 1").limit(1).collect())
+    if clash:
+        raise ValueError(f"two staged paths publish as {clash[0]['name']!r}")
+    manifest = publish_single_files(spark, lines, target, name_col="name", order_cols=["line_no"])
+    targets = [r["target"] for r in manifest.where("published").collect()]
+    return (scan_lines(spark, targets, keep_cr=True)
+            .select(base_name(F.col("path")).alias("name"), "pos", "line"))
+
+
+SINGLE_FILE_SINK_SQL = """
+SELECT regexp_replace(regexp_extract(path, '[^/]*$'), '\\.[gG][zZ]$', '') AS name,
+       row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS pos, line
+FROM staged_lines
+"""

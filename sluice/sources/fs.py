@@ -96,3 +96,14 @@ def touch(spark: SparkSession, path: str) -> bool:
     out = fs.create(hpath, True)
     out.close()
     return True
+
+
+def status(spark: SparkSession, path: str) -> Entry | None:
+    """The entry at ``path``, or None when nothing is there."""
+    fs, hpath = _hadoop(spark, path)
+    if not fs.exists(hpath):
+        return None
+    st = fs.getFileStatus(hpath)
+    p = st.getPath()
+    return Entry(str(p.toString()), str(p.getName()), bool(st.isDirectory()),
+                 int(st.getLen()), int(st.getModificationTime()))
