@@ -100,3 +100,23 @@ def render_values(cols: list, sep: str = ",", null_text: str = "null") -> Column
     """Values joined by ``sep``, a null shown as ``null_text``; booleans as
     true/false."""
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit(null_text)) for c in cols])
+
+
+# One CSV field: a quoted part ("" inside stands for ") followed by any
+# text up to the next comma, or plain text up to the next comma.
+_CSV_FIELD = '(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
+_QUOTED = '^"((?:[^"]|"")*)"(.*)$'
+
+
+def csv_fields(line) -> Column:
+    """Fields of one CSV line: split at commas outside double quotes; a
+    quoted part loses its quotes and a doubled quote inside it is one quote;
+    text after the closing quote is kept verbatim; empty fields are null."""
+    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+
+    def value(f):
+        unquoted = F.concat(F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                            F.regexp_extract(f, _QUOTED, 2))
+        v = F.when(f.rlike(_QUOTED), unquoted).otherwise(f)
+        return F.when(v != "", v)
+    return F.transform(raw, value)

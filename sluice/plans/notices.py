@@ -173,3 +173,53 @@ def partition_load(spark: SparkSession, root: str, partitions: int = ROUTE_PARTI
     """Records per outgoing partition."""
     return route_partitions(spark, root, partitions).groupBy("route").agg(
         F.count(F.lit(1)).alias("records"))
+
+
+def topic_sink(spark: SparkSession, root: str, archive_path: str | None = None,
+               partitions: int = ROUTE_PARTITIONS) -> DataFrame:
+    """Publish the word-feed values, unkeyed, to a new topic on their routed
+    partitions; return ``value, partition`` read back from the topic."""
+    from sluice.session import fresh_dir
+    from sluice.sinks.topic import publish
+    from sluice.sources.topics import read_topic
+
+    target = archive_path or fresh_dir(spark, "routed-topic")
+    pins = read_table(spark, root, "route_pins")
+    routed = O.route(_feed(spark, root), pins, pins.count(), partitions)
+    publish(routed.select(F.col("value_text").alias("value"), "route", "partition", "offset"),
+            "word-feed-routed", partition_col="route", archive_path=target,
+            order_cols=["partition", "offset"])
+    return read_topic(spark, archive_path=target, topics=["word-feed-routed"]).select(
+        F.col("value").cast("string").alias("value"), "partition")
+
+
+def publish_notifications(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Producer job: notifications of every run's file list, encoded as
+    JSON with a task id derived from the run and item, published unkeyed to
+    the notification topic; returns the published values read back."""
+    from sluice.functions.notices import encode
+    from sluice.session import fresh_dir
+    from sluice.sinks.topic import publish
+    from sluice.sources.topics import read_topic
+
+    target = archive_path or fresh_dir(spark, "notice-topic")
+    notes = O.build_notifications(read_table(spark, root, "producer_runs")).select(
+        "run_id", "item_no",
+        F.xxhash64("run_id", "item_no").cast("string").alias("taskId"),
+        F.col("file_name").alias("fileName"), F.col("skip_header").alias("skipHeader"),
+        F.col("hdfs_location").alias("hdfsLocation"),
+        F.col("skip_processing").alias("skipProcessing"))
+    publish(notes.select(encode().alias("value"), "run_id", "item_no"), O.NOTICE_TOPIC,
+            archive_path=target, order_cols=["run_id", "item_no"])
+    return read_topic(spark, archive_path=target, topics=[O.NOTICE_TOPIC]).select(
+        F.col("value").cast("string").alias("value"))
+
+
+def copy_files(spark: SparkSession, root: str, mirror_root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy each notified (source, destination) pair once under a mirrored
+    file tree and report ``file_name, destination, code``."""
+    from sluice.plans.ingest import copy_notified
+    from sluice.session import fresh_dir
+
+    return copy_notified(spark, decoded(spark, root), out_dir or fresh_dir(spark, "copy-codes"),
+                         mirror_root)

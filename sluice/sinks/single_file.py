@@ -73,14 +73,20 @@ def _uri(spark: SparkSession, path: str) -> str:
 def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
                          name_col: str = "name", order_cols: list[str] | None = None,
                          line_col: str = "line", compression: str | None = None,
-                         expected_names: list[str] | None = None) -> DataFrame:
+                         expected_names: list[str] | None = None,
+                         if_exists: str = "fail") -> DataFrame:
     """Write ``df`` as one file per distinct ``name_col`` under ``target_dir``.
 
     Lines are written in ascending ``order_cols`` order, each followed by
     ``\\n``.  ``expected_names`` lists files that must exist even without
-    rows; they are published empty.  Returns a manifest
+    rows; they are published empty.  A target that already exists is never
+    replaced: with ``if_exists="fail"`` its publish is reported as failed,
+    with ``"keep"`` (replays of a deterministic batch) the existing file is
+    kept and reported as published.  Returns a manifest
     ``name, target, parts, published`` with one row per file.
     """
+    if if_exists not in ("fail", "keep"):
+        raise ValueError("if_exists must be 'fail' or 'keep'")
     order_cols = list(order_cols or [])
     target_dir = target_dir.rstrip("/")
     tmp = f"{target_dir}/_publishing-{uuid.uuid4().hex[:12]}"
@@ -109,10 +115,9 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
         parts = sorted((e.path for e in fs.list_dir(spark, part_dir)
                         if not e.is_dir and not e.name.startswith(("_", "."))))
         target = f"{target_dir}/{name}"
-        # An earlier copy of the file is moved aside, not deleted, until the
-        # new one is in place.
-        backup = f"{tmp}/_previous-{fid}"
-        had_old = fs.exists(spark, target) and fs.rename(spark, target, backup)
+        if fs.exists(spark, target):
+            results.append([name, target, len(parts), if_exists == "keep"])
+            continue
         if "/" in name:
             fs.mkdirs(spark, target.rsplit("/", 1)[0])
         if len(parts) == 1:
@@ -121,23 +126,20 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
             ok = fs.rename(spark, parts[0], target) and fs.concat(spark, target, parts[1:])
         else:
             multi.append((_uri(spark, target), [_uri(spark, p) for p in parts]))
-            results.append([name, target, len(parts), None, had_old, backup])
+            results.append([name, target, len(parts), None])
             continue
-        results.append([name, target, len(parts), ok and fs.exists(spark, target), had_old, backup])
+        results.append([name, target, len(parts), bool(ok) and fs.exists(spark, target)])
     if multi:
         done = _concat_on_executors(spark, multi)
         for row in results:
             if row[3] is None:
                 row[3] = done.get(_uri(spark, row[1]), False)
-    for row in results:
-        if not row[3] and row[4]:
-            if fs.exists(spark, row[1]):
-                fs.delete(spark, row[1], False)
-            fs.rename(spark, row[5], row[1])
-    results = [r[:4] for r in results]
     for name in expected_names or []:
         if name not in by_fid.values():
             target = f"{target_dir}/{name}"
+            if fs.exists(spark, target):
+                results.append([name, target, 0, if_exists == "keep"])
+                continue
             if "/" in name:
                 fs.mkdirs(spark, target.rsplit("/", 1)[0])
             results.append([name, target, 0, fs.touch(spark, target)])

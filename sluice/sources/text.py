@@ -39,11 +39,16 @@ def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
     ``pos`` is the 0-based position of the line in its file and does not
     depend on how the files are split for reading.
     """
-    tagged = _raw(spark, paths, recursive).select(
+    raw = _raw(spark, paths, recursive).select(
         decoded_file_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value"))
+        F.col("_metadata.file_block_start").alias("_block"), "value")
+    return lines_with_positions(raw, keep_cr)
+
+
+def lines_with_positions(raw: DataFrame, keep_cr: bool = False) -> DataFrame:
+    """Positions for a text scan ``path, _block, value`` (also a micro-batch
+    of a text stream).  Must be applied directly on the scan."""
+    tagged = raw.select("path", "_block", F.monotonically_increasing_id().alias("_rid"), "value")
     chunks = (tagged.groupBy("path", "_block")
               .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(
