@@ -186,9 +186,11 @@ def topic_sink(spark: SparkSession, root: str, archive_path: str | None = None,
     target = archive_path or fresh_dir(spark, "routed-topic")
     pins = read_table(spark, root, "route_pins")
     routed = O.route(_feed(spark, root), pins, pins.count(), partitions)
-    publish(routed.select(F.col("value_text").alias("value"), "route", "partition", "offset"),
+    publish(routed.select(F.col("value_text").alias("value"), "route",
+                          F.col("partition").alias("source_partition"),
+                          F.col("offset").alias("source_offset")),
             "word-feed-routed", partition_col="route", archive_path=target,
-            order_cols=["partition", "offset"])
+            order_cols=["source_partition", "source_offset"])
     return read_topic(spark, archive_path=target, topics=["word-feed-routed"]).select(
         F.col("value").cast("string").alias("value"), "partition")
 

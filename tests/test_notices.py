@@ -94,3 +94,19 @@ def test_java_hash_examples(spark):
     got = [r.h for r in df.select(java_string_hash(F.col("v")).alias("h")).collect()]
     assert got == [brute.java_hash(v) for v in vals]
     assert got[:3] == [96025, 96986, -2147483648]
+
+
+def test_topic_sink_and_publish(spark, sf001):
+    routes = {(r.topic, r.partition, r.offset): r.route
+              for r in Q.route_partitions(spark, sf001).collect()}
+    feed = pd.read_parquet(f"{sf001}/token_records.parquet")
+    want = [(bytes(r.value).decode("utf-8", "replace"), routes[(r.topic, r.partition, r.offset)])
+            for r in feed.itertuples() if r.value is not None]
+    back = Q.topic_sink(spark, sf001).collect()
+    assert bag(back) == bag(want)
+    pub = Q.publish_notifications(spark, sf001).collect()
+    built = Q.build_notifications(spark, sf001).collect()
+    decoded = [brute.decode(r.value) for r in pub]
+    assert all(d is not None and d[0] is not None for d in decoded)
+    assert sorted((d[1], d[2], d[3], d[4]) for d in decoded) == sorted(
+        (b.file_name, b.skip_header, b.hdfs_location, b.skip_processing) for b in built)
