@@ -10,36 +10,32 @@ then moves it into place.  Result codes: 0 copied, -1 source missing,
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sluice.functions.paths import rebase
 from sluice.functions.text import base_name, normalize_path
+from sluice.sources.arrowfs import open_fs
+
+# Executor tasks receive the copy functions by value (see sources.arrowfs).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USABLE, MISSING, DIRECTORY, WRITE_FAILED = 0, -1, -2, -3
 # Where a notice without a destination is staged.
 DEFAULT_STAGE = "/stage/data_csv/"
 
 
-def _fs_and_path(p: str):
-    from pyarrow import fs as pafs
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    if "://" in p:
-        return pafs.FileSystem.from_uri(p)
-    return pafs.LocalFileSystem(), p
-
-
 def probe(path: str | None) -> int:
     """Result code of a source path: 0 file, -1 missing, -2 directory."""
     if path is None:
         return MISSING
     from pyarrow import fs as pafs
     try:
-        f, p = _fs_and_path(path)
+        f, p = open_fs(path)
         info = f.get_file_info(p)
     except Exception:
         return MISSING
@@ -59,8 +55,8 @@ def copy_one(src: str | None, dst: str | None) -> int:
     if dst is None:
         return WRITE_FAILED
     try:
-        sfs, spath = _fs_and_path(src)
-        dfs, dpath = _fs_and_path(dst)
+        sfs, spath = open_fs(src)
+        dfs, dpath = open_fs(dst)
         parent, _, name = dpath.rpartition("/")
         if parent:
             dfs.create_dir(parent, recursive=True)

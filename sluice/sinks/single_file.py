@@ -1,6 +1,6 @@
 """Publish exactly one named file per group of rows, in a given line order.
 
-The rows are range-partitioned on ``(file id, order columns)`` so a very
+The rows are range-partitioned on ``(file name, order columns)`` so a very
 large file is written by many tasks as consecutive ordered parts, and no
 task has to hold one whole file.  Each file's parts land in a temporary
 folder inside the target; they are then moved into place one file at a time:
@@ -12,12 +12,14 @@ Each rename is checked before anything else is done with the file.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from sluice.sources import fs
+from sluice.sources.arrowfs import copy_bytes
 
 MANIFEST_SCHEMA = StructType([
     StructField("name", StringType()),
@@ -26,48 +28,35 @@ MANIFEST_SCHEMA = StructType([
     StructField("published", BooleanType()),
 ])
 
-_FID = "__fid"
+_NAME = "_file"
 
 
 def _concat_on_executors(spark: SparkSession, jobs: list[tuple[str, list[str]]]) -> dict[str, bool]:
     """Concatenate ordered parts into targets with streaming copies, one
     target per task, through pyarrow file systems on the executors."""
-    rows = [(t, parts) for t, parts in jobs]
-    df = spark.createDataFrame(rows, "target string, parts array<string>")
+    df = spark.createDataFrame(jobs, "target string, parts array<string>")
 
     def run(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
         for pdf in batches:
             ok = []
             for target, parts in zip(pdf["target"], pdf["parts"]):
                 try:
-                    tfs, tpath = pafs.FileSystem.from_uri(target)
-                    with tfs.open_output_stream(tpath, compression=None) as out:
-                        for part in parts:
-                            pfs, ppath = pafs.FileSystem.from_uri(part)
-                            with pfs.open_input_stream(ppath, compression=None) as src:
-                                while True:
-                                    chunk = src.read(1 << 22)
-                                    if not chunk:
-                                        break
-                                    out.write(chunk)
+                    copy_bytes(list(parts), target)
                     ok.append(True)
                 except Exception:
                     ok.append(False)
             yield pd.DataFrame({"target": pdf["target"], "ok": ok})
 
-    res = (df.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism)))
+    res = (df.repartition(max(1, min(len(jobs), spark.sparkContext.defaultParallelism)))
            .mapInPandas(run, "target string, ok boolean").collect())
     return {r["target"]: bool(r["ok"]) for r in res}
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    q = fs.qualify(spark, path)
-    # pyarrow wants file:///x rather than file:/x
-    if q.startswith("file:/") and not q.startswith("file:///"):
-        q = "file://" + q[len("file:"):]
-    return q
+def _partition_value(dir_name: str) -> str | None:
+    """Value of a ``key=value`` partition folder name as Spark wrote it."""
+    value = dir_name.split("=", 1)[1]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
 def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
@@ -90,32 +79,33 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
     order_cols = list(order_cols or [])
     target_dir = target_dir.rstrip("/")
     tmp = f"{target_dir}/_publishing-{uuid.uuid4().hex[:12]}"
-    keyed = df.select(F.xxhash64(name_col).alias(_FID), F.col(name_col).alias("_name"),
-                      *[F.col(c) for c in order_cols], F.col(line_col).alias("_line"))
-
-    # The manifest of output names is one row per file.
-    names = keyed.select(_FID, "_name").distinct().collect()
-    by_fid: dict[int, str] = {}
-    for r in names:
-        if r[_FID] in by_fid and by_fid[r[_FID]] != r["_name"]:
-            raise ValueError(f"file id clash between {by_fid[r[_FID]]!r} and {r['_name']!r}")
-        by_fid[r[_FID]] = r["_name"]
-
-    writer = (keyed.orderBy(_FID, *order_cols).select(_FID, F.col("_line").alias("value"))
-              .write.mode("errorifexists").partitionBy(_FID))
+    keyed = df.select(F.col(name_col).alias(_NAME), *[F.col(c) for c in order_cols],
+                      F.col(line_col).alias("value"))
+    writer = (keyed.orderBy(_NAME, *order_cols).select(_NAME, "value")
+              .write.mode("errorifexists").partitionBy(_NAME))
     if compression:
         writer = writer.option("compression", compression)
     fs.mkdirs(spark, target_dir)
     writer.text(tmp)
 
+    # One listing returns every part file; the folder names give the files.
+    parts_by_name: dict[str, list[str]] = {}
+    for part in fs.glob_paths(spark, f"{fs.glob_escape(tmp)}/{_NAME}=*/part-*"):
+        folder = part.rsplit("/", 2)[-2]
+        name = _partition_value(folder)
+        if name is not None:
+            parts_by_name.setdefault(name, []).append(part)
+    present = {p.rsplit("/", 1)[-1] for p in fs.glob_paths(spark, f"{fs.glob_escape(target_dir)}/*")}
+
+    def exists(name: str) -> bool:
+        return fs.exists(spark, f"{target_dir}/{name}") if "/" in name else name in present
+
     results = []
     multi: list[tuple[str, list[str]]] = []
-    for fid, name in by_fid.items():
-        part_dir = f"{tmp}/{_FID}={fid}"
-        parts = sorted((e.path for e in fs.list_dir(spark, part_dir)
-                        if not e.is_dir and not e.name.startswith(("_", "."))))
+    for name, parts in parts_by_name.items():
+        parts.sort()
         target = f"{target_dir}/{name}"
-        if fs.exists(spark, target):
+        if exists(name):
             results.append([name, target, len(parts), if_exists == "keep"])
             continue
         if "/" in name:
@@ -125,19 +115,19 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
         elif fs.qualify(spark, target).startswith("hdfs:"):
             ok = fs.rename(spark, parts[0], target) and fs.concat(spark, target, parts[1:])
         else:
-            multi.append((_uri(spark, target), [_uri(spark, p) for p in parts]))
+            multi.append((fs.qualify(spark, target), parts))
             results.append([name, target, len(parts), None])
             continue
-        results.append([name, target, len(parts), bool(ok) and fs.exists(spark, target)])
+        results.append([name, target, len(parts), bool(ok)])
     if multi:
         done = _concat_on_executors(spark, multi)
         for row in results:
             if row[3] is None:
-                row[3] = done.get(_uri(spark, row[1]), False)
+                row[3] = done.get(fs.qualify(spark, row[1]), False)
     for name in expected_names or []:
-        if name not in by_fid.values():
+        if name not in parts_by_name:
             target = f"{target_dir}/{name}"
-            if fs.exists(spark, target):
+            if exists(name):
                 results.append([name, target, 0, if_exists == "keep"])
                 continue
             if "/" in name:

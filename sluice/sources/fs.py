@@ -21,11 +21,27 @@ class Entry:
     modified_ms: int
 
 
+_HANDLES: dict = {}
+
+
 def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath
+    """``(FileSystem, Path)`` for a path; the Path class and one FileSystem
+    per scheme and authority are kept per session, so a call costs few
+    gateway round trips."""
+    sc = spark.sparkContext
+    key = id(sc)
+    handles = _HANDLES.get(key)
+    if handles is None:
+        handles = _HANDLES[key] = {"Path": sc._jvm.org.apache.hadoop.fs.Path,
+                                   "conf": sc._jsc.hadoopConfiguration(), "fs": {}}
+    hpath = handles["Path"](path)
+    scheme_end = path.find(":")
+    root = path.split("/", 3)[:3] if "://" in path else [path[:scheme_end + 1] if 0 < scheme_end < path.find("/") else ""]
+    fs_key = "/".join(root)
+    fs = handles["fs"].get(fs_key)
+    if fs is None:
+        fs = handles["fs"][fs_key] = hpath.getFileSystem(handles["conf"])
+    return fs, hpath
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -79,10 +95,10 @@ def concat(spark: SparkSession, target: str, parts: list[str]) -> bool:
     """Join ``parts`` onto ``target`` where the file system supports it
     without copying (HDFS).  Returns False when unsupported."""
     fs, t = _hadoop(spark, target)
-    jvm = spark.sparkContext._jvm
-    arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+    path_cls = _HANDLES[id(spark.sparkContext)]["Path"]
+    arr = spark.sparkContext._gateway.new_array(path_cls, len(parts))
     for i, p in enumerate(parts):
-        arr[i] = jvm.org.apache.hadoop.fs.Path(p)
+        arr[i] = path_cls(p)
     try:
         fs.concat(t, arr)
         return True
@@ -107,3 +123,23 @@ def status(spark: SparkSession, path: str) -> Entry | None:
     p = st.getPath()
     return Entry(str(p.toString()), str(p.getName()), bool(st.isDirectory()),
                  int(st.getLen()), int(st.getModificationTime()))
+
+
+def glob_escape(path: str) -> str:
+    """Escape glob metacharacters so ``path`` matches only itself."""
+    return "".join("\\" + c if c in "{}[]*?\\" else c for c in path)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, from one listing call."""
+    fs, hpath = _hadoop(spark, pattern)
+    jvm = spark.sparkContext._jvm
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return []
+    return [str(p.toString()) for p in jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)]
+
+
+def input_files(df) -> list[str]:
+    """Files a file-based DataFrame reads, as listed by Spark's file index."""
+    return list(df.inputFiles())

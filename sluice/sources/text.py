@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_cr
+from sluice.sources import fs
 
 
 def decoded_file_path() -> Column:
@@ -39,15 +40,30 @@ def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
     ``pos`` is the 0-based position of the line in its file and does not
     depend on how the files are split for reading.
     """
-    raw = _raw(spark, paths, recursive).select(
-        decoded_file_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("_block"), "value")
-    return lines_with_positions(raw, keep_cr)
+    scan = _raw(spark, paths, recursive)
+    raw = scan.select(decoded_file_path().alias("path"),
+                      F.col("_metadata.file_block_start").alias("_block"), "value")
+    return lines_with_positions(raw, keep_cr, chunk_bound(scan))
+
+
+# Split tables up to this many rows are shipped whole to every task.
+MAX_BROADCAST_CHUNKS = 200_000
+
+
+def chunk_bound(scan: DataFrame) -> int:
+    """An upper bound on the (file, split) pairs of a file scan, known on
+    the driver before anything runs: every input partition holds whole
+    splits, and a file adds at most one split boundary per partition."""
+    return len(fs.input_files(scan)) + scan.rdd.getNumPartitions()
 
 
-def lines_with_positions(raw: DataFrame, keep_cr: bool = False) -> DataFrame:
+def lines_with_positions(raw: DataFrame, keep_cr: bool = False,
+                         bound: int | None = None) -> DataFrame:
     """Positions for a text scan ``path, _block, value`` (also a micro-batch
-    of a text stream).  Must be applied directly on the scan."""
+    of a text stream).  Must be applied directly on the scan.  ``bound``
+    caps the number of splits; when it is small the per-split table is
+    broadcast so the lines are never shuffled, otherwise they are joined
+    with it on ``(path, split)``, a key no larger than one split."""
     tagged = raw.select("path", "_block", F.monotonically_increasing_id().alias("_rid"), "value")
     chunks = (tagged.groupBy("path", "_block")
               .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
@@ -55,7 +71,10 @@ def lines_with_positions(raw: DataFrame, keep_cr: bool = False) -> DataFrame:
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     line = F.col("value") if keep_cr else strip_cr("value")
-    return (tagged.join(chunks.select("path", "_block", "_first", "_base"), ["path", "_block"])
+    small = chunks.select("path", "_block", "_first", "_base")
+    if bound is not None and bound <= MAX_BROADCAST_CHUNKS:
+        small = F.broadcast(small)
+    return (tagged.join(small, ["path", "_block"])
             .select("path", (F.col("_base") + F.col("_rid") - F.col("_first")).alias("pos"),
                     line.alias("line")))
 
