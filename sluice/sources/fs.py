@@ -141,5 +141,7 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def input_files(df) -> list[str]:
-    """Files a file-based DataFrame reads, as listed by Spark's file index."""
-    return list(df.inputFiles())
+    """Files a file-based DataFrame reads, as listed by Spark's file index,
+    with percent escapes undone (the same spelling as ``scan_lines``)."""
+    from urllib.parse import unquote
+    return [unquote(p) for p in df.inputFiles()]
