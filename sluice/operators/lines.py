@@ -18,8 +18,14 @@ from sluice.operators.numbering import number_within
 
 
 def first_lines(lines: DataFrame, pos: str = "line_no") -> DataFrame:
-    """``path, line``: each file's first physical line (its header)."""
-    return lines.groupBy("path").agg(F.min_by("line", pos).alias("line"))
+    """``path, line``: each file's first physical line (its header).
+
+    The smallest position per file is a hash aggregate over a long; the
+    line itself is fetched with a semi join on ``(path, position)``, so no
+    sort of all lines is needed and a large file does not land in one task.
+    """
+    return (lines.join(first_positions(lines, pos), ["path", pos], "left_semi")
+            .select("path", "line").distinct())
 
 
 def first_positions(lines: DataFrame, pos: str = "line_no") -> DataFrame:
@@ -81,11 +87,14 @@ def union_all(lines: DataFrame, pos: str = "line_no") -> DataFrame:
 def clean_for_publish(lines: DataFrame, pos: str = "pos") -> DataFrame:
     """``path, section, line``: the header (section 0) and the distinct lines
     not equal to it (section 1).  Sorting by ``(section, line)`` gives the
-    published order; applying it again to its own output changes nothing."""
-    header = lines.where(F.col(pos) == 0).select("path", "line")
-    body = lines.select("path", "line").distinct().join(header, ["path", "line"], "left_anti")
-    return (header.select("path", F.lit(0).alias("section"), "line")
-            .unionByName(body.select("path", F.lit(1).alias("section"), "line")))
+    published order; applying it again to its own output changes nothing.
+
+    One hash aggregate over ``(path, line)`` both removes duplicates and
+    marks the pair that holds the file's first line: that pair is the
+    header, every other pair is body.  The input is read once for it."""
+    pairs = lines.groupBy("path", "line").agg(F.max(F.col(pos) == 0).alias("_header"))
+    return pairs.select("path", F.when(F.col("_header"), 0).otherwise(1).alias("section"),
+                        "line")
 
 
 def key_by_first_token(lines: DataFrame, pos: str = "line_no") -> DataFrame:
@@ -94,11 +103,17 @@ def key_by_first_token(lines: DataFrame, pos: str = "line_no") -> DataFrame:
 
 
 def file_profile(lines: DataFrame, pos: str = "pos") -> DataFrame:
-    """``path, header, line_count, distinct_count`` per file."""
-    return lines.groupBy("path").agg(
-        F.min_by("line", pos).alias("header"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("line").alias("distinct_count"))
+    """``path, header, line_count, distinct_count`` per file.
+
+    Counting per ``(path, line)`` first (a hash aggregate that spreads a
+    large file) gives both counts and marks the header pair."""
+    pairs = lines.groupBy("path", "line").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.max(F.col(pos) == F.lit(0)).alias("_first"))
+    counts = pairs.groupBy("path").agg(F.sum("_n").alias("line_count"),
+                                       F.count(F.lit(1)).alias("distinct_count"))
+    header = pairs.where("_first").select("path", F.col("line").alias("header"))
+    return counts.join(header, "path", "left").select("path", "header", "line_count",
+                                                      "distinct_count")
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -119,8 +134,8 @@ def shared_lines(lines: DataFrame) -> DataFrame:
 def files_by_header(lines: DataFrame, pos: str = "line_no") -> DataFrame:
     """``header, files, lines``: files grouped by their header line with one
     trailing carriage return removed."""
-    per_file = lines.groupBy("path").agg(F.min_by("line", pos).alias("_h"),
-                                         F.count(F.lit(1)).alias("_n"))
+    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = counts.join(first_lines(lines, pos).withColumnRenamed("line", "_h"), "path")
     return (per_file.groupBy(strip_cr("_h").alias("header"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("_n").alias("lines")))
 
