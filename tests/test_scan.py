@@ -96,3 +96,20 @@ def test_many_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     assert got == list(enumerate(lines))
     assert sorted((r.rank, r.line) for r in ranked) == list(enumerate(sorted(lines), 1))
+
+
+def test_clean_copied_sorts_by_second_field(spark, staging):
+    from sluice.plans.ingest import clean_copied
+    dest = os.path.join(staging, "plain.csv")
+    copied = spark.createDataFrame([(dest, True, 5), (dest, False, 1)],
+                                   "destination string, skipHeader boolean, offset long")
+    target = fresh_dir(spark, "cleaned")
+    manifest = clean_copied(spark, copied, target, None).collect()
+    assert [r.published for r in manifest] == [True]
+    with open(os.path.join(target.replace("file:", ""), "plain.csv")) as f:
+        assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", ""]
+    keep = spark.createDataFrame([(dest, False, 9)], "destination string, skipHeader boolean, offset long")
+    target = fresh_dir(spark, "cleaned")
+    clean_copied(spark, keep, target, None)
+    with open(os.path.join(target.replace("file:", ""), "plain.csv")) as f:
+        assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", "id,n", "id,n", ""]
