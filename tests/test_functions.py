@@ -40,6 +40,7 @@ def test_normalize_and_rebase(spark):
 
 
 def test_csv_fields(spark):
+    # CSV lines made up for the test.
     lines = ['1,a', '1,"a"', '2,', '2,""', '3,"x,y"', '4,"say ""hi"""', '5,"q"  ,z', 'a,,b,']
     assert _one(spark, lines, csv_fields) == [
         ["1", "a"], ["1", "a"], ["2", None], ["2", None], ["3", "x,y"], ["4", 'say "hi"'],

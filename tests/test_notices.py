@@ -35,6 +35,7 @@ def test_decode_matches_plain_rules(spark, request, which):
 def test_notification_examples(spark):
     from pyspark.sql import functions as F
     from sluice.functions.notices import decode, render, NOTICE_FIELDS, LEGACY_FIELDS
+    # Payloads made up for the test, including deliberately broken ones.
     rows = [('{"taskId":"0","fileName":"Input-File_10","skipHeader":true,'
              '"hdfsLocation":"HDFS-File-Location_10","skipProcessing":false}',),
             ('{"taskId":7,"fileName":"a"}',), ('{"skipHeader":"true"}',),
