@@ -15,11 +15,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Per-(group, partition) tables up to this many rows are broadcast.
+MAX_BROADCAST_CHUNKS = 200_000
+
+
 def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
-                  start: int = 1) -> DataFrame:
+                  start: int = 1, max_groups: int | None = None) -> DataFrame:
     """Add ``out_col`` numbering the rows of each ``group_col`` value from
-    ``start`` in ascending ``order_cols`` order (ties in arbitrary order)."""
+    ``start`` in ascending ``order_cols`` order (ties in arbitrary order).
+
+    The per-(group, partition) table has at most ``groups + partitions``
+    rows; ``max_groups`` bounds the groups (counted when not given), and
+    the table is broadcast only when that bound is small."""
     cols = df.columns
+    spark = df.sparkSession
+    if max_groups is None:
+        max_groups = df.select(group_col).distinct().count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.orderBy(F.col(group_col), *order_cols)
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_rid"), 33)))
@@ -27,8 +39,10 @@ def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
               .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (tagged.join(chunks.drop("_n"), [group_col, "_part"])
+    chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    if max_groups + partitions <= MAX_BROADCAST_CHUNKS:
+        chunks = F.broadcast(chunks)
+    return (tagged.join(chunks, [group_col, "_part"])
             .select(*[F.col(c) for c in cols],
                     (F.col("_base") + F.col("_rid") - F.col("_first") + F.lit(start))
                     .cast("long").alias(out_col)))

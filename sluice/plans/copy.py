@@ -108,9 +108,24 @@ def resolve(col, mirror_root: str | None):
 
 
 def copy_files(pairs: DataFrame, mirror_root: str | None = None) -> DataFrame:
-    """``file_name, destination, code`` for distinct pairs, after copying."""
+    """``file_name, destination, code`` for distinct pairs, after copying.
+
+    Sources are probed in parallel; per destination only one usable source
+    (the greatest name) is copied, so a destination named by many notices
+    is written once and never becomes one long task.  Pairs with an
+    unusable source keep its code; the other usable pairs of a destination
+    share the code of its copy (0, or -3 when it could not be written)."""
     distinct = pairs.select("file_name", "destination").distinct()
     staged = distinct.select("file_name", "destination",
                              resolve("file_name", mirror_root).alias("_src"),
                              resolve("destination", mirror_root).alias("_dst"))
-    return copy_manifest(staged).select("file_name", "destination", "code")
+    probed = probe_manifest(staged.select("_src").distinct())
+    with_codes = staged.join(probed.withColumnRenamed("code", "_probe"), "_src")
+    winners = (with_codes.where(F.col("_probe") == USABLE)
+               .groupBy("destination", "_dst").agg(F.max("_src").alias("_src")))
+    copied = copy_manifest(winners).select("destination", F.col("code").alias("_copy"))
+    return (with_codes.join(copied, "destination", "left")
+            .select("file_name", "destination",
+                    F.when(F.col("_probe") != USABLE, F.col("_probe"))
+                    .otherwise(F.coalesce(F.col("_copy"), F.lit(WRITE_FAILED)))
+                    .cast("int").alias("code")))
