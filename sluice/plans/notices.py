@@ -225,3 +225,30 @@ def copy_files(spark: SparkSession, root: str, mirror_root: str, out_dir: str |
 
     return copy_notified(spark, decoded(spark, root), out_dir or fresh_dir(spark, "copy-codes"),
                          mirror_root)
+
+
+def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition of both topic tables: records, distinct offsets,
+    first and last offset, offsets missing inside that range, records with
+    a null value, and the broker time span."""
+    recs = _records(spark, root).unionByName(read_table(spark, root, "token_records"))
+    agg = recs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("offset").alias("offsets"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+    return agg.select("topic", "partition", "records", "offsets", "first_offset", "last_offset",
+                      (F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets"))
+                      .alias("missing_offsets"), "null_values", "first_time", "last_time")
+
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM notice_records UNION ALL SELECT * FROM token_records)
+SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS offsets,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM r GROUP BY topic, "partition"
+"""

@@ -197,3 +197,35 @@ SELECT regexp_replace(regexp_extract(path, '[^/]*$'), '\\.[gG][zZ]$', '') AS nam
        row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS pos, line
 FROM staged_lines
 """
+
+
+def listing_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the staging listing with the lines actually staged: one row
+    per path found in either, with its listed type and size, its line count
+    and byte size (each line plus its newline), and whether it appears in
+    the listing only, in the lines only, or in both.  The listing is a
+    snapshot, so drift between the two shows files that arrived or left
+    while it was taken."""
+    listing = read_table(spark, root, "staged_files").select(
+        "path", "is_dir", F.col("length").alias("listed_length"))
+    lines = _staged(spark, root).groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.octet_length("line") + 1).cast("long").alias("line_bytes"))
+    j = listing.join(lines, "path", "full")
+    state = (F.when(F.col("listed_length").isNotNull() & F.col("lines").isNotNull(), "both")
+             .when(F.col("lines").isNotNull(), "lines_only").otherwise("listing_only"))
+    return j.select("path", "is_dir", "listed_length",
+                    F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+                    F.coalesce("line_bytes", F.lit(0)).cast("long").alias("line_bytes"),
+                    state.alias("state"))
+
+
+LISTING_RECONCILE_SQL = """
+WITH l AS (SELECT path, count(*) AS lines, sum(octet_length(encode(line)) + 1) AS line_bytes
+           FROM staged_lines GROUP BY path)
+SELECT coalesce(f.path, l.path) AS path, f.is_dir, f.length AS listed_length,
+       coalesce(l.lines, 0) AS lines, coalesce(l.line_bytes, 0) AS line_bytes,
+       CASE WHEN f.path IS NOT NULL AND l.path IS NOT NULL THEN 'both'
+            WHEN l.path IS NOT NULL THEN 'lines_only' ELSE 'listing_only' END AS state
+FROM staged_files f FULL OUTER JOIN l ON f.path = l.path
+"""

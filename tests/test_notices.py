@@ -70,6 +70,7 @@ def test_sql_backed(spark, request, which):
     assert_same(Q.normalize_paths(spark, folder), folder, Q.NORMALIZE_PATHS_SQL)
     assert_same(Q.staging_summary(spark, folder), folder, Q.STAGING_SUMMARY_SQL)
     assert_same(Q.build_notifications(spark, folder), folder, Q.BUILD_NOTIFICATIONS_SQL)
+    assert_same(Q.topic_partition_summary(spark, folder), folder, Q.TOPIC_PARTITION_SUMMARY_SQL)
 
 
 def test_route_partitions_rule(spark, sf001):

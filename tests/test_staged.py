@@ -17,6 +17,7 @@ CASES = [
     ("duplicate_lines", staged.duplicate_lines, staged.DUPLICATE_LINES_SQL),
     ("shared_lines", staged.shared_lines, staged.SHARED_LINES_SQL),
     ("files_by_header", staged.files_by_header, staged.FILES_BY_HEADER_SQL),
+    ("listing_reconcile", staged.listing_reconcile, staged.LISTING_RECONCILE_SQL),
 ]
 
 
