@@ -85,3 +85,31 @@ def append_jdbc(rows: DataFrame, url: str, table: str, key: list[str],
     except Exception:
         pass
     rows.write.jdbc(url, table, mode="append", properties=props)
+
+
+def update_jdbc(updates: DataFrame, url: str, table: str, staging_table: str,
+                properties: dict | None = None) -> int:
+    """Apply the winning status of each updated task to every row of that
+    task in a JDBC ledger: the winners are written to ``staging_table`` by
+    Spark's JDBC writer, then one ``UPDATE`` joins them in the database.
+    Returns the number of updated rows.  Tasks absent from the ledger gain
+    nothing."""
+    from sluice.operators.ledger import winning_updates
+
+    spark = updates.sparkSession
+    props = dict(properties or {})
+    winners = winning_updates(updates).withColumnRenamed("new_status", "status")
+    winners.write.jdbc(url, staging_table, mode="overwrite", properties=props)
+    jvm = spark.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        stmt = conn.createStatement()
+        return int(stmt.executeUpdate(
+            f'UPDATE {table} SET "status" = (SELECT s."status" FROM {staging_table} s '
+            f'WHERE s."task_id" = {table}."task_id") '
+            f'WHERE "task_id" IN (SELECT "task_id" FROM {staging_table})'))
+    finally:
+        conn.close()
