@@ -113,3 +113,28 @@ def test_clean_copied_sorts_by_second_field(spark, staging):
     clean_copied(spark, keep, target, None)
     with open(os.path.join(target.replace("file:", ""), "plain.csv")) as f:
         assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", "id,n", "id,n", ""]
+
+
+def test_failures_leave_sources_in_place(spark, staging):
+    import glob
+
+    from sluice.plans.clean import clean_staged_files
+    bad = fresh_dir(spark, "bad").replace("file:", "")
+    os.makedirs(bad)
+    # A truncated gzip member, made up for the test.
+    with open(os.path.join(bad, "broken.csv.gz"), "wb") as f:
+        f.write(gzip.compress(b"a\nb\n")[:12])
+    target = fresh_dir(spark, "bad-out")
+    with pytest.raises(Exception):
+        clean_staged_files(spark, bad, target, archive_dir=fresh_dir(spark, "bad-archive")).count()
+    assert os.path.exists(os.path.join(bad, "broken.csv.gz"))
+    assert not glob.glob(os.path.join(target.replace("file:", ""), "broken*"))
+    # A publish refused because the target exists keeps the source staged.
+    out = fresh_dir(spark, "taken")
+    clean_staged_files(spark, os.path.join(staging, "plain.csv"), out)
+    archive = fresh_dir(spark, "archive")
+    clean_staged_files(spark, os.path.join(staging, "plain.csv"), out, archive_dir=archive)
+    assert os.path.exists(os.path.join(staging, "plain.csv"))
+    clean_staged_files(spark, os.path.join(staging, "crlf.csv"), out, archive_dir=archive)
+    assert not os.path.exists(os.path.join(staging, "crlf.csv"))
+    assert os.path.exists(os.path.join(archive.replace("file:", ""), "crlf.csv"))
