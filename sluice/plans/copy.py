@@ -47,13 +47,15 @@ def probe(path: str | None) -> int:
 
 
 def copy_one(src: str | None, dst: str | None) -> int:
-    """Copy one file; returns its result code."""
+    """Copy one file; returns its result code.  A failed attempt removes
+    the temporary file it created."""
     import uuid
     code = probe(src)
     if code != USABLE:
         return code
     if dst is None:
         return WRITE_FAILED
+    dfs, tmp = None, None
     try:
         sfs, spath = open_fs(src)
         dfs, dpath = open_fs(dst)
@@ -71,6 +73,11 @@ def copy_one(src: str | None, dst: str | None) -> int:
         dfs.move(tmp, dpath)
         return USABLE
     except Exception:
+        if dfs is not None and tmp is not None:
+            try:
+                dfs.delete_file(tmp)
+            except Exception:
+                pass
         return WRITE_FAILED
 
 
