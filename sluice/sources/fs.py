@@ -130,18 +130,31 @@ def glob_escape(path: str) -> str:
     return "".join("\\" + c if c in "{}[]*?\\" else c for c in path)
 
 
+def _joined(spark: SparkSession, java_array) -> list[str]:
+    """The string forms of a Java array's elements, fetched in one gateway
+    call (NUL cannot occur in a path, so it separates them)."""
+    if java_array is None or len(java_array) == 0:
+        return []
+    seq = spark.sparkContext._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+    return str(seq.mkString("\x00")).split("\x00")
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, from one listing call."""
     fs, hpath = _hadoop(spark, pattern)
-    jvm = spark.sparkContext._jvm
     statuses = fs.globStatus(hpath)
     if statuses is None:
         return []
-    return [str(p.toString()) for p in jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)]
+    return _joined(spark, spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
 
 
 def input_files(df) -> list[str]:
     """Files a file-based DataFrame reads, as listed by Spark's file index,
     with percent escapes undone (the same spelling as ``scan_lines``)."""
     from urllib.parse import unquote
-    return [unquote(p) for p in df.inputFiles()]
+    return [unquote(p) for p in _joined(df.sparkSession, df._jdf.inputFiles())]
+
+
+def count_input_files(df) -> int:
+    """Number of files a file-based DataFrame reads, without fetching them."""
+    return len(df._jdf.inputFiles())

@@ -54,7 +54,7 @@ def chunk_bound(scan: DataFrame) -> int:
     """An upper bound on the (file, split) pairs of a file scan, known on
     the driver before anything runs: every input partition holds whole
     splits, and a file adds at most one split boundary per partition."""
-    return len(fs.input_files(scan)) + scan.rdd.getNumPartitions()
+    return fs.count_input_files(scan) + scan.rdd.getNumPartitions()
 
 
 def lines_with_positions(raw: DataFrame, keep_cr: bool = False,
