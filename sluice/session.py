@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
     # Up to this many explicit paths are listed on the driver; more start a
     # parallel listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Streaming state (the running token counts) kept in RocksDB on local
+    # disk, so a large vocabulary does not have to fit in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
