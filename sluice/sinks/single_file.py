@@ -11,6 +11,7 @@ Each rename is checked before anything else is done with the file.
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -53,6 +54,14 @@ def _concat_on_executors(spark: SparkSession, jobs: list[tuple[str, list[str]]])
     return {r["target"]: bool(r["ok"]) for r in res}
 
 
+def _part_order(path: str) -> tuple:
+    """Order of a part file: the writing task's index, then the file name
+    (several files of one task keep their written order)."""
+    name = path.rsplit("/", 1)[-1]
+    m = re.match(r"part-(\d+)", name)
+    return (int(m.group(1)) if m else -1, name)
+
+
 def _partition_value(dir_name: str) -> str | None:
     """Value of a ``key=value`` partition folder name as Spark wrote it."""
     value = dir_name.split("=", 1)[1]
@@ -101,29 +110,30 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
         return fs.exists(spark, f"{target_dir}/{name}") if "/" in name else name in present
 
     results = []
-    multi: list[tuple[str, list[str]]] = []
+    joins: list[tuple[str, list[str]]] = []
     for name, parts in parts_by_name.items():
-        parts.sort()
+        parts.sort(key=_part_order)
         target = f"{target_dir}/{name}"
         if exists(name):
             results.append([name, target, len(parts), if_exists == "keep"])
             continue
         if "/" in name:
             fs.mkdirs(spark, target.rsplit("/", 1)[0])
-        if len(parts) == 1:
-            ok = fs.rename(spark, parts[0], target)
-        elif fs.qualify(spark, target).startswith("hdfs:"):
-            ok = fs.rename(spark, parts[0], target) and fs.concat(spark, target, parts[1:])
-        else:
-            multi.append((fs.qualify(spark, target), parts))
-            results.append([name, target, len(parts), None])
-            continue
-        results.append([name, target, len(parts), bool(ok)])
-    if multi:
-        done = _concat_on_executors(spark, multi)
-        for row in results:
-            if row[3] is None:
-                row[3] = done.get(fs.qualify(spark, row[1]), False)
+        joined = parts[0]
+        if len(parts) > 1:
+            # HDFS joins parts in place when they share a folder; elsewhere
+            # the parts are copied into one file by an executor task.
+            if not (fs.qualify(spark, joined).startswith("hdfs:")
+                    and fs.concat(spark, joined, parts[1:])):
+                joined = f"{parts[0].rsplit('/', 1)[0]}/_joined"
+                joins.append((fs.qualify(spark, joined), parts))
+        results.append([name, target, len(parts), joined])
+    done = _concat_on_executors(spark, joins) if joins else {}
+    for row in results:
+        if isinstance(row[3], str):
+            joined = row[3]
+            ok = done.get(fs.qualify(spark, joined), False) if joined.endswith("/_joined") else True
+            row[3] = bool(ok) and fs.rename(spark, joined, row[1])
     for name in expected_names or []:
         if name not in parts_by_name:
             target = f"{target_dir}/{name}"

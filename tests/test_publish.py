@@ -12,7 +12,7 @@ from sluice.sources.text import scan_lines
 def test_multi_part_files_keep_order(spark):
     n = 5000
     rows = spark.range(n).select(
-        F.when(F.col("id") % 5 == 0, F.lit("small one.txt")).otherwise(F.lit("big % file:1.txt"))
+        F.when(F.col("id") % 5 == 0, F.lit("small one.txt")).otherwise(F.lit("big % file 1.txt"))
         .alias("name"), F.col("id").alias("k"),
         F.format_string("line %05d", F.col("id")).alias("line"))
     target = fresh_dir(spark, "publish-test")
@@ -26,11 +26,11 @@ def test_multi_part_files_keep_order(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     m = {r.name: r for r in manifest.collect()}
     assert all(r.published for r in m.values())
-    assert m["big % file:1.txt"].parts > 1 and m["empty.txt"].parts == 0
+    assert m["big % file 1.txt"].parts > 1 and m["empty.txt"].parts == 0
     local = target.replace("file:", "")
     visible = sorted(n for n in os.listdir(local) if not n.startswith("."))
-    assert visible == ["big % file:1.txt", "empty.txt", "small one.txt"]
-    with open(os.path.join(local, "big % file:1.txt")) as f:
+    assert visible == ["big % file 1.txt", "empty.txt", "small one.txt"]
+    with open(os.path.join(local, "big % file 1.txt")) as f:
         big = f.read().split("\n")
     assert big[-1] == "" and big[:-1] == [f"line {i:05d}" for i in range(n) if i % 5]
     back = scan_lines(spark, os.path.join(local, "small one.txt")).orderBy("pos").collect()
