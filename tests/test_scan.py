@@ -106,12 +106,13 @@ def test_clean_copied_sorts_by_second_field(spark, staging):
     target = fresh_dir(spark, "cleaned")
     manifest = clean_copied(spark, copied, target, None).collect()
     assert [r.published for r in manifest] == [True]
-    with open(os.path.join(target.replace("file:", ""), "plain.csv")) as f:
+    published = os.path.join(target.replace("file:", ""), dest.lstrip("/"))
+    with open(published) as f:
         assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", ""]
     keep = spark.createDataFrame([(dest, False, 9)], "destination string, skipHeader boolean, offset long")
     target = fresh_dir(spark, "cleaned")
     clean_copied(spark, keep, target, None)
-    with open(os.path.join(target.replace("file:", ""), "plain.csv")) as f:
+    with open(os.path.join(target.replace("file:", ""), dest.lstrip("/"))) as f:
         assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", "id,n", "id,n", ""]
 
 
