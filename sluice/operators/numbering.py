@@ -26,13 +26,19 @@ def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
 
     The per-(group, partition) table has at most ``groups + partitions``
     rows; ``max_groups`` bounds the groups (counted when not given), and
-    the table is broadcast only when that bound is small."""
+    the table is broadcast only when that bound is small.
+
+    Both uses of the sorted rows must see the same partitions: the range
+    partitioning has an explicit partition count (which adaptive execution
+    never coalesces) and its bounds come from sampling the input, so the
+    input must be deterministic (a scan, or a checkpointed result)."""
     cols = df.columns
     spark = df.sparkSession
     if max_groups is None:
         max_groups = df.select(group_col).distinct().count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.orderBy(F.col(group_col), *order_cols)
+    keys = [F.col(group_col), *order_cols]
+    tagged = (df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_rid"), 33)))
     chunks = (tagged.groupBy(group_col, "_part")
