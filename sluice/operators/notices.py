@@ -8,7 +8,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import notices as N
@@ -145,3 +145,32 @@ def route(values: DataFrame, pins: DataFrame, pinned: int, partitions: int) -> D
             .drop("_prefix", "_pin"))
 
 
+
+
+def late_records(records: DataFrame, bucket_size: int = 100_000) -> DataFrame:
+    """Records whose broker time is earlier than that of some record at a
+    smaller offset in the same topic partition: ``topic, partition, offset,
+    timestamp, prior_max, lag_seconds``.
+
+    The running maximum in offset order is split in two so that no topic
+    partition has to sit in one task: offsets are cut into buckets of
+    ``bucket_size``; inside a bucket a window gives the maximum of earlier
+    offsets, and across buckets a small table of bucket maxima gives the
+    maximum of all earlier buckets."""
+    keyed = records.select("topic", "partition", "offset", "timestamp").withColumn(
+        "_bucket", F.floor(F.col("offset") / F.lit(bucket_size)))
+    part = ["topic", "partition"]
+    inside = Window.partitionBy(*part, "_bucket").orderBy("offset").rangeBetween(
+        Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local", F.max("timestamp").over(inside))
+    buckets = keyed.groupBy(*part, "_bucket").agg(F.max("timestamp").alias("_bmax"))
+    earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.withColumn("_carry", F.max("_bmax").over(earlier)).drop("_bmax")
+    prior = F.greatest(F.col("_local"), F.col("_carry"))
+    return (local.join(carry, [*part, "_bucket"])
+            .withColumn("prior_max", prior)
+            .where(F.col("timestamp") < F.col("prior_max"))
+            .select("topic", "partition", "offset", "timestamp", "prior_max",
+                    ((F.unix_micros(F.col("prior_max").cast("timestamp"))
+                      - F.unix_micros(F.col("timestamp").cast("timestamp"))) / F.lit(1e6))
+                    .alias("lag_seconds")))

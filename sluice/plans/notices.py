@@ -252,3 +252,23 @@ SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS offs
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM r GROUP BY topic, "partition"
 """
+
+
+def late_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Notification records that reached the broker later than a record at a
+    smaller offset of the same topic partition, with how far behind they
+    are; a consumer that orders by broker time would see them out of
+    order."""
+    return O.late_records(_records(spark, root))
+
+
+LATE_NOTICES_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM notice_records)
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM r WHERE "timestamp" < prior_max
+"""

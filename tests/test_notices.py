@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import notices as Q
 from tests import brute
@@ -71,6 +72,7 @@ def test_sql_backed(spark, request, which):
     assert_same(Q.staging_summary(spark, folder), folder, Q.STAGING_SUMMARY_SQL)
     assert_same(Q.build_notifications(spark, folder), folder, Q.BUILD_NOTIFICATIONS_SQL)
     assert_same(Q.topic_partition_summary(spark, folder), folder, Q.TOPIC_PARTITION_SUMMARY_SQL)
+    assert_same(Q.late_notices(spark, folder), folder, Q.LATE_NOTICES_SQL)
 
 
 def test_route_partitions_rule(spark, sf001):
@@ -112,3 +114,13 @@ def test_topic_sink_and_publish(spark, sf001):
     assert all(d is not None and d[0] is not None for d in decoded)
     assert sorted((d[1], d[2], d[3], d[4]) for d in decoded) == sorted(
         (b.file_name, b.skip_header, b.hdfs_location, b.skip_processing) for b in built)
+
+
+def test_late_records_across_buckets(spark):
+    from sluice.operators.notices import late_records
+    rows = [("t", 0, o, f"2026-03-01 00:00:{s:02d}") for o, s in
+            [(0, 10), (1, 5), (2, 20), (5, 15), (6, 30), (9, 1)]]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, ts string") \
+        .select("topic", "partition", "offset", F.col("ts").cast("timestamp_ntz").alias("timestamp"))
+    got = sorted((r.offset, r.lag_seconds) for r in late_records(df, bucket_size=3).collect())
+    assert got == [(1, 5.0), (5, 5.0), (9, 29.0)]
