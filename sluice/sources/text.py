@@ -46,8 +46,11 @@ def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
     return lines_with_positions(raw, keep_cr, chunk_bound(scan))
 
 
-# Split tables up to this many rows are shipped whole to every task.
+# Split tables up to this many rows are shipped whole to every task; past
+# the first bound the file path in them is replaced by two independent
+# hashes (96 bits), so a row takes about 28 bytes.
 MAX_BROADCAST_CHUNKS = 200_000
+MAX_BROADCAST_HASHED_CHUNKS = 2_000_000
 
 
 def chunk_bound(scan: DataFrame) -> int:
@@ -71,12 +74,17 @@ def lines_with_positions(raw: DataFrame, keep_cr: bool = False,
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     line = F.col("value") if keep_cr else strip_cr("value")
+    pos = (F.col("_base") + F.col("_rid") - F.col("_first")).alias("pos")
+    if bound is not None and MAX_BROADCAST_CHUNKS < bound <= MAX_BROADCAST_HASHED_CHUNKS:
+        keys = ["_h1", "_h2", "_block"]
+        hashed = [F.xxhash64("path").alias("_h1"), F.hash("path").alias("_h2")]
+        small = F.broadcast(chunks.select(*hashed, "_block", "_first", "_base"))
+        return (tagged.select("*", *hashed).join(small, keys)
+                .select("path", pos, line.alias("line")))
     small = chunks.select("path", "_block", "_first", "_base")
     if bound is not None and bound <= MAX_BROADCAST_CHUNKS:
         small = F.broadcast(small)
-    return (tagged.join(small, ["path", "_block"])
-            .select("path", (F.col("_base") + F.col("_rid") - F.col("_first")).alias("pos"),
-                    line.alias("line")))
+    return tagged.join(small, ["path", "_block"]).select("path", pos, line.alias("line"))
 
 
 def scan_plain_lines(spark: SparkSession, paths, *, recursive: bool = False,

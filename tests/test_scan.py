@@ -139,3 +139,12 @@ def test_failures_leave_sources_in_place(spark, staging):
     clean_staged_files(spark, os.path.join(staging, "crlf.csv"), out, archive_dir=archive)
     assert not os.path.exists(os.path.join(staging, "crlf.csv"))
     assert os.path.exists(os.path.join(archive.replace("file:", ""), "crlf.csv"))
+
+
+def test_hashed_split_table(spark, staging, monkeypatch):
+    from sluice.sources import text
+    monkeypatch.setattr(text, "MAX_BROADCAST_CHUNKS", 0)
+    hashed = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
+    monkeypatch.setattr(text, "MAX_BROADCAST_CHUNKS", 200_000)
+    plain = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
+    assert hashed == plain and len(plain) == 30
