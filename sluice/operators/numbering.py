@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Per-(group, partition) tables up to this many rows are broadcast.
+# Per-(group, partition) tables up to this many rows are broadcast; past the
+# first bound the group value in them is replaced by two independent hashes.
 MAX_BROADCAST_CHUNKS = 200_000
+MAX_BROADCAST_HASHED_CHUNKS = 2_000_000
 
 
 def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
@@ -46,9 +48,14 @@ def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    if max_groups + partitions <= MAX_BROADCAST_CHUNKS:
+    number = (F.col("_base") + F.col("_rid") - F.col("_first") + F.lit(start)).cast("long")
+    bound = max_groups + partitions
+    if MAX_BROADCAST_CHUNKS < bound <= MAX_BROADCAST_HASHED_CHUNKS:
+        hashed = [F.xxhash64(group_col).alias("_h1"), F.hash(group_col).alias("_h2")]
+        small = F.broadcast(chunks.select(*hashed, "_part", "_first", "_base"))
+        return (tagged.select("*", *hashed).join(small, ["_h1", "_h2", "_part"])
+                .select(*[F.col(c) for c in cols], number.alias(out_col)))
+    if bound <= MAX_BROADCAST_CHUNKS:
         chunks = F.broadcast(chunks)
     return (tagged.join(chunks, [group_col, "_part"])
-            .select(*[F.col(c) for c in cols],
-                    (F.col("_base") + F.col("_rid") - F.col("_first") + F.lit(start))
-                    .cast("long").alias(out_col)))
+            .select(*[F.col(c) for c in cols], number.alias(out_col)))

@@ -148,3 +148,15 @@ def test_hashed_split_table(spark, staging, monkeypatch):
     monkeypatch.setattr(text, "MAX_BROADCAST_CHUNKS", 200_000)
     plain = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
     assert hashed == plain and len(plain) == 30
+
+
+def test_hashed_rank_table(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from sluice.operators import numbering
+    df = spark.range(3000).select((F.col("id") % 7).cast("string").alias("path"),
+                                  F.format_string("%04d", (F.col("id") * 37) % 1009).alias("line"))
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_CHUNKS", 0)
+    hashed = sorted(map(tuple, sort_lines(df).collect()))
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_CHUNKS", 200_000)
+    assert hashed == sorted(map(tuple, sort_lines(df).collect()))
