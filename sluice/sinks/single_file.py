@@ -62,6 +62,11 @@ def _part_order(path: str) -> tuple:
     return (int(m.group(1)) if m else -1, name)
 
 
+def _path_part(path: str) -> str:
+    """A path without scheme and authority, for comparing spellings."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+
+
 def _partition_value(dir_name: str) -> str | None:
     """Value of a ``key=value`` partition folder name as Spark wrote it."""
     value = dir_name.split("=", 1)[1]
@@ -104,10 +109,22 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
         name = _partition_value(folder)
         if name is not None:
             parts_by_name.setdefault(name, []).append(part)
-    present = {p.rsplit("/", 1)[-1] for p in fs.glob_paths(spark, f"{fs.glob_escape(target_dir)}/*")}
+    # Which targets exist already: one listing per distinct parent folder.
+    names = set(parts_by_name) | set(expected_names or [])
+    parents = {f"{target_dir}/{n}".rsplit("/", 1)[0] for n in names}
+    present = set()
+    for parent in parents:
+        present.update(_path_part(p) for p in fs.glob_paths(spark, f"{fs.glob_escape(parent)}/*"))
+    made = {target_dir}
 
     def exists(name: str) -> bool:
-        return fs.exists(spark, f"{target_dir}/{name}") if "/" in name else name in present
+        return _path_part(f"{target_dir}/{name}") in present
+
+    def make_parent(target: str) -> None:
+        parent = target.rsplit("/", 1)[0]
+        if parent not in made and parent not in present:
+            fs.mkdirs(spark, parent)
+        made.add(parent)
 
     results = []
     joins: list[tuple[str, list[str]]] = []
@@ -117,8 +134,7 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
         if exists(name):
             results.append([name, target, len(parts), if_exists == "keep"])
             continue
-        if "/" in name:
-            fs.mkdirs(spark, target.rsplit("/", 1)[0])
+        make_parent(target)
         joined = parts[0]
         if len(parts) > 1:
             # HDFS joins parts in place when they share a folder; elsewhere
@@ -140,8 +156,7 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
             if exists(name):
                 results.append([name, target, 0, if_exists == "keep"])
                 continue
-            if "/" in name:
-                fs.mkdirs(spark, target.rsplit("/", 1)[0])
+            make_parent(target)
             results.append([name, target, 0, fs.touch(spark, target)])
     fs.delete(spark, tmp, True)
     return spark.createDataFrame([tuple(r) for r in results], MANIFEST_SCHEMA)
