@@ -160,3 +160,24 @@ def test_hashed_rank_table(spark, monkeypatch):
     hashed = sorted(map(tuple, sort_lines(df).collect()))
     monkeypatch.setattr(numbering, "MAX_BROADCAST_CHUNKS", 200_000)
     assert hashed == sorted(map(tuple, sort_lines(df).collect()))
+
+
+def test_sequence_export_over_many_splits(spark):
+    from sluice.plans.files import offset_sequence_export
+    folder = fresh_dir(spark, "seq-src").replace("file:", "")
+    os.makedirs(folder)
+    lines = [f"ünï {i} " + "x" * (i % 17) for i in range(2000)]
+    big = _write(folder, "big.txt", lines, end="\r\n")
+    small = _write(folder, "small.txt", ["a", "", "b"])
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.input.fileinputformat.split.maxsize", "4096")
+    try:
+        out = offset_sequence_export(spark, [big, small], fresh_dir(spark, "seq-out")).collect()
+    finally:
+        conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    want, off = [], 0
+    for line in lines:
+        want.append(("big.txt", off, line))
+        off += len(line.encode()) + 2
+    want += [("small.txt", 0, "a"), ("small.txt", 2, ""), ("small.txt", 3, "b")]
+    assert sorted((os.path.basename(r.path), r.offset, r.line) for r in out) == sorted(want)
