@@ -7,6 +7,7 @@ configuration, so HDFS, object stores and local paths behave alike.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,9 @@ def _hadoop(spark: SparkSession, path: str):
         handles = _HANDLES[key] = {"Path": sc._jvm.org.apache.hadoop.fs.Path,
                                    "conf": sc._jsc.hadoopConfiguration(), "fs": {}}
     hpath = handles["Path"](path)
-    scheme_end = path.find(":")
-    root = path.split("/", 3)[:3] if "://" in path else [path[:scheme_end + 1] if 0 < scheme_end < path.find("/") else ""]
-    fs_key = "/".join(root)
+    # Scheme and authority select the file system; bare paths use the default.
+    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", path)
+    fs_key = m.group(0) if m else ""
     fs = handles["fs"].get(fs_key)
     if fs is None:
         fs = handles["fs"][fs_key] = hpath.getFileSystem(handles["conf"])
@@ -73,8 +74,9 @@ def mkdirs(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename and report whether the file system accepted it.  An existing
-    destination file is replaced only after the rename target is verified."""
+    """Rename and report whether the file system accepted it.  Callers check
+    that ``dst`` is free first: some file systems replace an existing file,
+    others refuse."""
     fs, s = _hadoop(spark, src)
     _, d = _hadoop(spark, dst)
     return bool(fs.rename(s, d))
@@ -86,11 +88,6 @@ def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
     return bool(fs.delete(hpath, recursive))
 
 
-def file_length(spark: SparkSession, path: str) -> int:
-    fs, hpath = _hadoop(spark, path)
-    return int(fs.getFileStatus(hpath).getLen())
-
-
 def concat(spark: SparkSession, target: str, parts: list[str]) -> bool:
     """Join ``parts`` onto ``target`` where the file system supports it
     without copying (HDFS).  Returns False when unsupported."""
