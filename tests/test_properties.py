@@ -98,3 +98,37 @@ def test_plans_stay_in_the_jvm(spark, sf001):
                notices.rejected, notices.route_partitions, notices.all_notifications,
                bags.set_algebra_report, ledger.task_outcomes):
         assert _python_nodes(fn(spark, sf001)) == [], fn.__name__
+
+
+FIELD = st.text(alphabet='ab ,"\té', max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=5), min_size=1, max_size=15))
+def test_csv_fields_round_trip(spark, records):
+    import csv
+    import io
+
+    from sluice.functions.text import csv_fields
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, s string")
+    got = {r.i: r.f for r in df.select("i", csv_fields(F.col("s")).alias("f")).collect()}
+    for i, rec in enumerate(records):
+        want = [v if v != "" else None for v in rec]
+        if lines[i] == "":
+            want = [None]
+        assert got[i] == want, (lines[i], got[i], want)
+
+
+@SETTINGS
+@given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
+def test_string_hash_matches_rule(spark, values):
+    from sluice.functions.text import java_string_hash
+    from tests import brute
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.h for r in df.select("i", java_string_hash(F.col("v")).alias("h")).collect()}
+    assert all(got[i] == brute.java_hash(v) for i, v in enumerate(values))
