@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.notices import payload_text
+from sluice.functions.notices import encode, payload_text
 from sluice.functions.text import normalize_path
 from sluice.operators import notices as O
+from sluice.plans.ingest import copy_notified
+from sluice.session import fresh_dir
+from sluice.sinks.topic import publish
 from sluice.sources.tables import read_table
+from sluice.sources.topics import read_topic
 
 ROUTE_PARTITIONS = 6
 
@@ -179,10 +183,6 @@ def topic_sink(spark: SparkSession, root: str, archive_path: str | None = None,
                partitions: int = ROUTE_PARTITIONS) -> DataFrame:
     """Publish the word-feed values, unkeyed, to a new topic on their routed
     partitions; return ``value, partition`` read back from the topic."""
-    from sluice.session import fresh_dir
-    from sluice.sinks.topic import publish
-    from sluice.sources.topics import read_topic
-
     target = archive_path or fresh_dir(spark, "routed-topic")
     pins = read_table(spark, root, "route_pins")
     routed = O.route(_feed(spark, root), pins, pins.count(), partitions)
@@ -199,11 +199,6 @@ def publish_notifications(spark: SparkSession, root: str, archive_path: str | No
     """Producer job: notifications of every run's file list, encoded as
     JSON with a task id derived from the run and item, published unkeyed to
     the notification topic; returns the published values read back."""
-    from sluice.functions.notices import encode
-    from sluice.session import fresh_dir
-    from sluice.sinks.topic import publish
-    from sluice.sources.topics import read_topic
-
     target = archive_path or fresh_dir(spark, "notice-topic")
     notes = O.build_notifications(read_table(spark, root, "producer_runs")).select(
         "run_id", "item_no",
@@ -220,9 +215,6 @@ def publish_notifications(spark: SparkSession, root: str, archive_path: str | No
 def copy_files(spark: SparkSession, root: str, mirror_root: str, out_dir: str | None = None) -> DataFrame:
     """Copy each notified (source, destination) pair once under a mirrored
     file tree and report ``file_name, destination, code``."""
-    from sluice.plans.ingest import copy_notified
-    from sluice.session import fresh_dir
-
     return copy_notified(spark, decoded(spark, root), out_dir or fresh_dir(spark, "copy-codes"),
                          mirror_root)
 
