@@ -6,13 +6,21 @@ returns one row per document, page or vector with digests of the outcome.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import embeddings, simhash
+from sluice.llm import bpe, classifier, embeddings, packing, quality, simhash
 from sluice.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """The content of a file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies: four-word shingles, at most four differing bits."""
     groups = simhash.simhash_groups(read_table(spark, root, "documents"),
@@ -24,3 +32,36 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Vectors of equal label linked at a cosine of 0.98 or more."""
     return embeddings.link_vectors(read_table(spark, root, "embeddings"), threshold=0.98)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics and verdict of every document: too short, repetitive,
+    or mostly lines that other documents of its host have too."""
+    return quality.judge_documents(read_table(spark, root, "documents")).select(
+        "doc_id", *quality.STATS, "base_failed", "kept", "removed_words")
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as tokens in sequences of at most 1024."""
+    return packing.pack_documents(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        end_id=2, capacity=1024, with_ids=False)
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text
+    that they decode to."""
+    coded = bpe.encode_documents(read_table(spark, root, "documents"),
+                                 tokenizer_file("word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of every document; a third of the ids is held out."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    machine = classifier.train_quality(docs.where(~held_out), labels.where(~held_out))
+    return classifier.score_quality(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
