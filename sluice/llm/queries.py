@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, classifier, embeddings, packing, quality, simhash
+from sluice.llm import bpe, classifier, embeddings, packing, pages, quality, secrets, simhash
 from sluice.sources.tables import read_table
 
 
@@ -65,3 +65,20 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return classifier.score_quality(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those that follow a
+    known pattern, and all spans, random-looking strings included."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"), ["doc_id"])
+    patterns = F.filter("__spans", lambda x: x["kind"] < secrets.KINDS.index("random"))
+    counts = [secrets.count_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_text(patterns), 256).alias("base_sha256"),
+                        secrets.span_text(F.col("__spans")).alias("spans"))
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    table = read_table(spark, root, "pages")
+    return pages.extract_text(table, pages.train_field(table)).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -1,0 +1,183 @@
+"""Secrets in texts: credential patterns, and strings that look random.
+
+Long strings of letters and digits are tested for randomness over the alphabet
+of their likely encoding: whether all symbols are equally frequent, whether the
+halves of the alphabet alternate as often as by chance, and whether neighbours
+are unrelated.  Ordinary names and codes fail.  Strings are called ordinary
+with a controlled rate of false calls, separately for each class of lengths,
+as short strings can hardly fail; what is left is reported.  All expressions
+are built-in column functions.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sluice.llm.common import stored
+
+WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]  # lower case, as ASSIGN has them
+KINDS = ["assign", "access", "hex", "random"]
+ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+          r"""([A-Za-z0-9+/_.=-]+)""")
+ACCESS, HEX = r"AKIA[A-Z0-9]{16,}", r"[0-9a-f]{24,}"
+# At least 20 letters and digits, also of base64, among them a letter and a digit.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+             r"[A-Za-z0-9+/_-]{20,}+={0,2}")
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# Encodings, narrowest first: the letters that a string may have.
+ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + UPPER,
+             DIGITS + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/-_"]
+STEP = 0.05  # width of a p-value class, as a power of ten
+
+
+def _matches(text: Column, likely: Column, pattern: str, value_group: int = 0,
+             least: int = 0) -> Column:
+    """Array of (start, end, value) of all matches, in code points; those with
+    a value shorter than ``least`` are passed over.  ``likely`` is a cheap test
+    that every text with a match passes."""
+    found = F.zip_with(
+        F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                   lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"))),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)),
+        lambda x, value: F.struct(x["gap"].alias("gap"), x["size"].alias("size"), value.alias("value")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+
+    def step(state: Column, x: Column) -> Column:
+        start = state["at"] + x["gap"]
+        end = start + x["size"]
+        hit = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
+        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(
+            state["found"], hit)).otherwise(state["found"]).alias("found"))
+
+    return F.when(likely & F.regexp_like(text, F.lit(pattern)), F.aggregate(
+        F.filter(found, lambda x: x["size"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])).otherwise(none)
+
+
+def _tail(z: Column) -> Column:
+    """Probability of a normal value at least as far from zero as ``z``."""
+    size = F.least(F.abs(z), F.lit(12.0))
+    return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * size + 0.07056 * F.pow(size, 3))))
+
+
+def _randomness(text: Column, alphabet: Column) -> Column:
+    """Smallest p-value of the three tests, corrected for their number."""
+    k, n = F.length(alphabet).cast("double"), F.length(text).cast("double")
+    squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda total, c: total + F.pow(
+        n - F.length(F.replace(text, c, F.lit(""))), F.lit(2)))
+    uniform = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
+    places = F.transform(F.slice(F.split(text, ""), 1, F.length(text)),
+                         lambda c: F.instr(alphabet, c) - (k + 1) / 2)
+    pairs = F.slice(F.zip_with(places, F.slice(places, 2, F.length(text)), lambda a, b: F.struct(
+        a.alias("a"), b.alias("b"))), 1, F.length(text) - 1)
+    high = F.size(F.filter(places, lambda x: x > 0)).cast("double")
+    expected = 2 * high * (n - high) / n
+    changes = F.size(F.filter(pairs, lambda x: (x["a"] > 0) != (x["b"] > 0)))
+    runs = (changes - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-3)))
+    serial = F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x["a"] * x["b"]) / (
+        F.sqrt(n) * (k * k - 1) / 12)
+    return F.least(F.lit(1.0), 3 * F.least(
+        _tail(F.greatest(uniform, F.lit(0.0))), _tail(runs), _tail(serial)))
+
+
+def _tested(candidates: Column) -> Column:
+    """Candidates as (start, end, class, p): class is that of their length, p a
+    power of ten in steps, rounded up."""
+    def test(x: Column) -> Column:
+        text = F.rtrim(x["value"], F.lit("="))
+        fitting = F.coalesce(*[F.when(F.length(F.translate(text, a, "")) == 0, F.lit(a))
+                               for a in ENCODINGS], F.lit(ENCODINGS[-1]))
+        power = F.log10(F.greatest(_randomness(text, fitting), F.lit(1e-30)))
+        return F.struct(x["start"].alias("start"), x["end"].alias("end"),
+                        F.floor(2 * F.log2(x["end"] - x["start"])).cast("int").alias("class"),
+                        F.ceil(power / STEP).cast("int").alias("p"))
+
+    return F.transform(candidates, test)
+
+
+def _ordinary_below(scanned: DataFrame, rate: float) -> dict[int, int]:
+    """For each class of lengths, the largest p (in steps) at which strings are
+    called ordinary so that at most ``rate`` of the calls are false: the last
+    one that is under ``rate`` times its rank over the number of strings."""
+    classes = (scanned.select(F.explode("__tested").alias("x")).groupBy("x.class", "x.p")
+               .count().orderBy("class", "p").collect())
+    totals, seen, limits = defaultdict(int), defaultdict(int), {}
+    for row in classes:
+        totals[row["class"]] += row["count"]
+    for row in classes:
+        seen[row["class"]] += row["count"]
+        if row["p"] * STEP <= math.log10(rate * seen[row["class"]] / totals[row["class"]]):
+            limits[row["class"]] = row["p"]
+    return limits
+
+
+def find_secrets(docs: DataFrame, columns: list[str], false_rate: float = 0.05) -> DataFrame:
+    """Find secrets in every whole ``text`` of ``docs``.
+
+    Returns ``columns`` of each row and ``__spans``: an array of (start, kind,
+    end), ordered, in code points with the end exclusive.  ``kind`` counts
+    KINDS from 0.  Kinds are assignments to a name such as password, access
+    keys, long hexadecimal strings, and other strings that look random and
+    touch none of these.  A null or empty text has no spans.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    lower = F.lower(text)
+    named = reduce(Column.__or__, [F.contains(lower, F.lit(word)) for word in WORDS])
+    spans = [_matches(text, named, ASSIGN, value_group=2, least=6),
+             _matches(text, F.contains(text, F.lit("AKIA")), ACCESS),
+             _matches(text, F.lit(True), HEX)]
+    codes = _matches(text, F.regexp_like(text, F.lit("[0-9]")), CANDIDATE)
+    kinds = [_of_kind(x, kind) for kind, x in enumerate(spans)]
+    scanned = stored(docs.select(
+        *columns, F.array_sort(F.concat(*kinds)).alias("__base"),
+        _tested(codes).alias("__tested")), "secrets")
+    limits = _ordinary_below(scanned, false_rate)
+    limit = F.create_map(*[F.lit(x) for pair in (limits or {-1: 0}).items() for x in pair])
+    random = F.filter("__tested", lambda x: (
+        x["p"] > F.coalesce(limit[x["class"]], F.lit(-10 ** 6)))
+        & ~F.exists("__base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    more = _of_kind(random, KINDS.index("random"))
+    return scanned.select(*columns, F.array_sort(F.concat("__base", more)).alias("__spans"))
+
+
+def _of_kind(spans: Column, kind: int) -> Column:
+    return F.transform(spans, lambda x: F.struct(
+        x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end")))
+
+
+def count_kind(kind: str) -> Column:
+    """Number of ``__spans`` of one kind."""
+    return F.size(F.filter("__spans", lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+
+
+def span_text(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(
+        ":", names[x["kind"]], x["start"], x["end"])), ",")
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by ``mask``; overlapping
+    ones by a single mask.  n_chars, where present, follows the text."""
+    found = find_secrets(docs, docs.columns)
+
+    def step(state: Column, x: Column) -> Column:
+        gap = F.substring("text", state["at"] + 1, x["start"] - state["at"])
+        return F.struct(
+            F.greatest(state["at"], x["end"]).alias("at"),
+            F.when(x["start"] < state["at"], state["out"])
+            .otherwise(F.concat(state["out"], gap, F.lit(mask))).alias("out"))
+
+    masked = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                         lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
+    hit = F.size("__spans") > 0
+    changed = found.withColumn("text", F.when(hit, masked).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")))
+    return changed.select(*docs.columns)
