@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, classifier, embeddings, packing, pages, quality, secrets, simhash
+from sluice.llm import (bpe, classifier, credentials, embeddings, packing, pages, quality, repeats,
+                        simhash)
 from sluice.sources.tables import read_table
 
 
@@ -70,11 +71,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts and a digest of those that follow a
     known pattern, and all spans, random-looking strings included."""
-    found = secrets.find_secrets(read_table(spark, root, "documents"), ["doc_id"])
-    patterns = F.filter("__spans", lambda x: x["kind"] < secrets.KINDS.index("random"))
-    counts = [secrets.count_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(secrets.span_text(patterns), 256).alias("base_sha256"),
-                        secrets.span_text(F.col("__spans")).alias("spans"))
+    found = credentials.find_secrets(read_table(spark, root, "documents"), ["doc_id"])
+    patterns = F.filter("__spans", lambda x: x["kind"] < credentials.KINDS.index("random"))
+    counts = [credentials.count_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(credentials.span_text(patterns), 256).alias("base_sha256"),
+                        credentials.span_text(F.col("__spans")).alias("spans"))
 
 
 def main_text(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +83,10 @@ def main_text(spark: SparkSession, root: str) -> DataFrame:
     table = read_table(spark, root, "pages")
     return pages.extract_text(table, pages.train_field(table)).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur
+    anywhere else."""
+    return repeats.remove_repeats(read_table(spark, root, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
