@@ -204,7 +204,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     multiple of PIECES and over GRAM.
     """
     regions = stored(_all_regions(docs, length), "regions")
-    shared = regions.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Written out, so that the join can split a key that very many regions have.
+    shared = stored(regions.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"),
+                    "shared-keys")
     places = stored(regions.join(shared, "key"), "shared-regions")
     distinct = places.groupBy("key", "region").agg(
         F.count("*").alias("n"), F.min(F.struct(*ROW_KEY, "start", "windows")).alias("at"))
