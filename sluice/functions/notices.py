@@ -19,10 +19,6 @@ NOTICE_FIELDS = ["taskId", "fileName", "skipHeader", "hdfsLocation", "skipProces
 LEGACY_FIELDS = ["taskId", "fileName", "skipHeader", "hdfsLocation"]
 FLAG_FIELDS = {"skipHeader", "skipProcessing"}
 
-NOTICE_SCHEMA = ("taskId string, fileName string, skipHeader boolean, "
-                 "hdfsLocation string, skipProcessing boolean")
-LEGACY_SCHEMA = "taskId long, fileName string, skipHeader boolean, hdfsLocation string"
-
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",

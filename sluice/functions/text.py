@@ -17,6 +17,7 @@ COLON = ":"
 # Single whitespace characters: space, tab, line feed, vertical tab,
 # form feed, carriage return.
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -24,11 +25,11 @@ def _col(c) -> Column:
 
 
 def split_tokens(text, delimiter: str = SPACE) -> Column:
-    """Tokens of ``text`` split at each match of ``delimiter`` (a regex for a
-    single delimiter occurrence), trailing empty tokens removed.  Null stays
+    """Tokens of ``text`` split at each ``delimiter`` (WHITESPACE or one plain
+    character), trailing empty tokens removed.  Null stays
     null."""
     t = _col(text)
-    trimmed = F.regexp_replace(t, f"(?:{delimiter})+\\z", "")
+    trimmed = F.rtrim(t, F.lit(WHITESPACE_CHARS if delimiter == WHITESPACE else delimiter))
     return (F.when(t.isNull(), F.lit(None))
             .when(t == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
@@ -96,27 +97,29 @@ def render_pair(word, count) -> Column:
     return F.concat(F.lit("("), _col(word), F.lit(","), _col(count).cast("string"), F.lit(")"))
 
 
-def render_values(cols: list, sep: str = ",", null_text: str = "null") -> Column:
-    """Values joined by ``sep``, a null shown as ``null_text``; booleans as
-    true/false."""
-    return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit(null_text)) for c in cols])
-
-
-# One CSV field: a quoted part ("" inside stands for ") followed by any
-# text up to the next comma, or plain text up to the next comma.
-_CSV_FIELD = '(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = '^"((?:[^"]|"")*)"(.*)$'
-
-
 def csv_fields(line) -> Column:
     """Fields of one CSV line: split at commas outside double quotes; a
     quoted part loses its quotes and a doubled quote inside it is one quote;
-    text after the closing quote is kept verbatim; empty fields are null."""
-    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+    text after the closing quote is kept verbatim; empty fields are null.  A
+    quote that is never closed is plain text.
+
+    Works on the pieces between quotes, in time linear in the line.  A line
+    holds no line feed, so that character can stand for commas and quotes."""
+    def mark(pieces):
+        return F.array_join(F.transform(pieces, lambda piece, i: F.when(
+            (i % 2 == 0) | (i == F.size(pieces) - 1), F.replace(piece, F.lit(","), F.lit("\n")))
+            .otherwise(piece)), '"')
+
+    # As the one element of an array the pieces are computed once.
+    marked = F.get(F.transform(F.array(F.split(_col(line), '"', -1)), mark), 0)
+    raw = F.split(marked, "\n", -1)
 
     def value(f):
-        unquoted = F.concat(F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
-                            F.regexp_extract(f, _QUOTED, 2))
-        v = F.when(f.rlike(_QUOTED), unquoted).otherwise(f)
+        inner = F.replace(F.substr(f, F.lit(2)), F.lit('""'), F.lit("\n"))
+        close = F.instr(inner, '"')
+        unquoted = F.concat(
+            F.replace(F.substr(inner, F.lit(1), close - 1), F.lit("\n"), F.lit('"')),
+            F.replace(F.substr(inner, close + 1), F.lit("\n"), F.lit('""')))
+        v = F.when(f.startswith('"') & (close > 0), unquoted).otherwise(f)
         return F.when(v != "", v)
     return F.transform(raw, value)

@@ -14,48 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import fresh_dir
 
-# Per-(group, partition) tables up to this many rows are broadcast; past the
-# first bound the group value in them is replaced by two independent hashes.
+# Per-(group, partition) tables up to this many rows are broadcast.
 MAX_BROADCAST_CHUNKS = 200_000
-MAX_BROADCAST_HASHED_CHUNKS = 2_000_000
 
 
 def number_within(df: DataFrame, group_col: str, order_cols: list, out_col: str,
-                  start: int = 1, max_groups: int | None = None) -> DataFrame:
+                  start: int = 1) -> DataFrame:
     """Add ``out_col`` numbering the rows of each ``group_col`` value from
     ``start`` in ascending ``order_cols`` order (ties in arbitrary order).
 
-    The per-(group, partition) table has at most ``groups + partitions``
-    rows; ``max_groups`` bounds the groups (counted when not given), and
-    the table is broadcast only when that bound is small.
-
-    Both uses of the sorted rows must see the same partitions: the range
-    partitioning has an explicit partition count (which adaptive execution
-    never coalesces) and its bounds come from sampling the input, so the
-    input must be deterministic (a scan, or a checkpointed result)."""
-    cols = df.columns
-    spark = df.sparkSession
-    if max_groups is None:
-        max_groups = df.select(group_col).distinct().count()
+    The sorted rows are written once with their ids; the counts and the
+    numbers both come from that table, so they always agree."""
+    spark, cols = df.sparkSession, df.columns
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group_col), *order_cols]
-    tagged = (df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_rid"), 33)))
-    chunks = (tagged.groupBy(group_col, "_part")
-              .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(
+    path = fresh_dir(spark, "sorted-rows")
+    (df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+     .withColumn("_rid", F.monotonically_increasing_id())
+     .withColumn("_part", F.shiftright(F.col("_rid"), 33)).write.parquet(path))
+    rows = spark.read.parquet(path)
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    number = (F.col("_base") + F.col("_rid") - F.col("_first") + F.lit(start)).cast("long")
-    bound = max_groups + partitions
-    if MAX_BROADCAST_CHUNKS < bound <= MAX_BROADCAST_HASHED_CHUNKS:
-        hashed = [F.xxhash64(group_col).alias("_h1"), F.hash(group_col).alias("_h2")]
-        small = F.broadcast(chunks.select(*hashed, "_part", "_first", "_base"))
-        return (tagged.select("*", *hashed).join(small, ["_h1", "_h2", "_part"])
-                .select(*[F.col(c) for c in cols], number.alias(out_col)))
-    if bound <= MAX_BROADCAST_CHUNKS:
+    chunks = (rows.groupBy(F.col(group_col).alias("_group"), F.col("_part"))
+              .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .select("_group", F.col("_part").alias("_at"), "_first", "_base"))
+    if chunks.count() <= MAX_BROADCAST_CHUNKS:
         chunks = F.broadcast(chunks)
-    return (tagged.join(chunks, [group_col, "_part"])
-            .select(*[F.col(c) for c in cols], number.alias(out_col)))
+    number = F.col("_base") + F.col("_rid") - F.col("_first") + F.lit(start)
+    return (rows.join(chunks, F.col(group_col).eqNullSafe(F.col("_group"))
+                      & (F.col("_part") == F.col("_at")))
+            .select(*cols, number.cast("long").alias(out_col)))

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sluice.functions.paths import rebase
 from sluice.functions.text import base_name, normalize_path
+from sluice.session import fresh_dir
 from sluice.sources.arrowfs import open_fs
 
 # Executor tasks receive the copy functions by value (see sources.arrowfs).
@@ -88,18 +89,25 @@ def _run(batches, fn, cols):
         yield pdf.assign(code=pd.Series(codes, dtype="int32"))
 
 
+def _tasks(df: DataFrame) -> int:
+    """Tasks for file work: a few for each core, so that one large file does
+    not hold up the others."""
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def copy_manifest(pairs: DataFrame, src_col: str = "_src", dst_col: str = "_dst") -> DataFrame:
     """Add ``code`` to each row of ``pairs`` after copying ``src_col`` to
-    ``dst_col``; rows are grouped by destination before copying."""
+    ``dst_col``; rows are grouped by destination before copying.  The number
+    of tasks is explicit, as a small manifest would be merged into one."""
     schema = StructType(list(pairs.schema.fields) + [StructField("code", IntegerType())])
-    return (pairs.repartition(dst_col)
+    return (pairs.repartition(_tasks(pairs), dst_col)
             .mapInPandas(lambda it: _run(it, copy_one, [src_col, dst_col]), schema))
 
 
 def probe_manifest(paths: DataFrame, src_col: str = "_src") -> DataFrame:
     """Add ``code`` (0 file, -1 missing, -2 directory) to each row."""
     schema = StructType(list(paths.schema.fields) + [StructField("code", IntegerType())])
-    return paths.mapInPandas(lambda it: _run(it, probe, [src_col]), schema)
+    return paths.repartition(_tasks(paths), src_col).mapInPandas(lambda it: _run(it, probe, [src_col]), schema)
 
 
 def default_destination(file_name) -> object:
@@ -127,7 +135,10 @@ def copy_files(pairs: DataFrame, mirror_root: str | None = None) -> DataFrame:
                              resolve("file_name", mirror_root).alias("_src"),
                              resolve("destination", mirror_root).alias("_dst"))
     probed = probe_manifest(staged.select("_src").distinct())
-    with_codes = staged.join(probed.withColumnRenamed("code", "_probe"), "_src")
+    # Stored, so that sources are not looked at again after the copies.
+    codes = fresh_dir(staged.sparkSession, "source-codes")
+    staged.join(probed.withColumnRenamed("code", "_probe"), "_src").write.parquet(codes)
+    with_codes = staged.sparkSession.read.parquet(codes)
     winners = (with_codes.where(F.col("_probe") == USABLE)
                .groupBy("destination", "_dst").agg(F.max("_src").alias("_src")))
     copied = copy_manifest(winners).select("destination", F.col("code").alias("_copy"))

@@ -63,6 +63,16 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return out
 
 
+def list_paths(spark: SparkSession, path: str) -> list[str] | None:
+    """Paths directly inside a folder, or the path itself if it is a file, in
+    one listing call; None when nothing is there."""
+    fs, hpath = _hadoop(spark, path)
+    if not fs.exists(hpath):
+        return None
+    file_util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    return _joined(spark, file_util.stat2Paths(fs.listStatus(hpath)))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop(spark, path)
     return bool(fs.exists(hpath))

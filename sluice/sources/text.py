@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_cr
 from sluice.sources import fs
+from sluice.sources.plain_names import readable_paths, restore_paths, wanted
 
 
 def decoded_file_path() -> Column:
@@ -23,13 +24,14 @@ def decoded_file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _raw(spark: SparkSession, paths, recursive: bool) -> DataFrame:
+def open_text(spark: SparkSession, paths, recursive: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """The raw scan of exactly the named files and folders, and the file that
+    each copy in it stands for (see ``plain_names``)."""
+    paths, originals = readable_paths(spark, [paths] if isinstance(paths, str) else list(paths))
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if isinstance(paths, str):
-        paths = [paths]
-    return reader.text(list(paths))
+    return reader.text(paths).where(wanted(F.col("_metadata.file_path"))), originals
 
 
 def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
@@ -40,17 +42,14 @@ def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
     ``pos`` is the 0-based position of the line in its file and does not
     depend on how the files are split for reading.
     """
-    scan = _raw(spark, paths, recursive)
+    scan, originals = open_text(spark, paths, recursive)
     raw = scan.select(decoded_file_path().alias("path"),
                       F.col("_metadata.file_block_start").alias("_block"), "value")
-    return lines_with_positions(raw, keep_cr, chunk_bound(scan))
+    return restore_paths(lines_with_positions(raw, keep_cr, chunk_bound(scan)), originals)
 
 
-# Split tables up to this many rows are shipped whole to every task; past
-# the first bound the file path in them is replaced by two independent
-# hashes (96 bits), so a row takes about 28 bytes.
+# Split tables up to this many rows are shipped whole to every task.
 MAX_BROADCAST_CHUNKS = 200_000
-MAX_BROADCAST_HASHED_CHUNKS = 2_000_000
 
 
 def chunk_bound(scan: DataFrame) -> int:
@@ -75,12 +74,6 @@ def lines_with_positions(raw: DataFrame, keep_cr: bool = False,
     chunks = chunks.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     line = F.col("value") if keep_cr else strip_cr("value")
     pos = (F.col("_base") + F.col("_rid") - F.col("_first")).alias("pos")
-    if bound is not None and MAX_BROADCAST_CHUNKS < bound <= MAX_BROADCAST_HASHED_CHUNKS:
-        keys = ["_h1", "_h2", "_block"]
-        hashed = [F.xxhash64("path").alias("_h1"), F.hash("path").alias("_h2")]
-        small = F.broadcast(chunks.select(*hashed, "_block", "_first", "_base"))
-        return (tagged.select("*", *hashed).join(small, keys)
-                .select("path", pos, line.alias("line")))
     small = chunks.select("path", "_block", "_first", "_base")
     if bound is not None and bound <= MAX_BROADCAST_CHUNKS:
         small = F.broadcast(small)
@@ -92,8 +85,8 @@ def scan_plain_lines(spark: SparkSession, paths, *, recursive: bool = False,
     """Lines without positions (``path, line``): one pass, no join.  Use when
     order does not matter, as for counts and set operations."""
     line = F.col("value") if keep_cr else strip_cr("value")
-    return _raw(spark, paths, recursive).select(decoded_file_path().alias("path"),
-                                                line.alias("line"))
+    scan, originals = open_text(spark, paths, recursive)
+    return restore_paths(scan.select(decoded_file_path().alias("path"), line.alias("line")), originals)
 
 
 def scan_byte_offsets(spark: SparkSession, paths, *, recursive: bool = False) -> DataFrame:
@@ -104,7 +97,8 @@ def scan_byte_offsets(spark: SparkSession, paths, *, recursive: bool = False) ->
     for the ``\\n``; the returned text has one trailing ``\\r`` removed.  The
     same split-wise prefix sums as ``scan_lines`` are used, over bytes.
     """
-    tagged = _raw(spark, paths, recursive).select(
+    scan, originals = open_text(spark, paths, recursive)
+    tagged = scan.select(
         decoded_file_path().alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
@@ -119,6 +113,7 @@ def scan_byte_offsets(spark: SparkSession, paths, *, recursive: bool = False) ->
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_base", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     inner = tagged.withColumn("_in", F.coalesce(F.sum("_bytes").over(within), F.lit(0)))
-    return (inner.join(chunks.select("path", "_block", "_base"), ["path", "_block"])
-            .select("path", (F.col("_base") + F.col("_in")).cast("long").alias("offset"),
-                    strip_cr("value").alias("line")))
+    return restore_paths(
+        inner.join(chunks.select("path", "_block", "_base"), ["path", "_block"])
+        .select("path", (F.col("_base") + F.col("_in")).cast("long").alias("offset"),
+                strip_cr("value").alias("line")), originals)

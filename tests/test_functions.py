@@ -45,3 +45,10 @@ def test_csv_fields(spark):
     assert _one(spark, lines, csv_fields) == [
         ["1", "a"], ["1", "a"], ["2", None], ["2", None], ["3", "x,y"], ["4", 'say "hi"'],
         ["5", "q  ", "z"], ["a", None, "b", None]]
+
+
+def test_long_csv_field_and_long_blank_line(spark):
+    # A megabyte of doubled quotes and commas, made up for the test.
+    inner = 'a,""b""' * 150_000
+    assert _one(spark, [f'1,"{inner}",z'], csv_fields) == [["1", inner.replace('""', '"'), "z"]]
+    assert _one(spark, ["a" + " " * 100_000 + "b  "], lambda c: F.size(split_tokens(c, SPACE))) == [100_001]

@@ -141,25 +141,25 @@ def test_failures_leave_sources_in_place(spark, staging):
     assert os.path.exists(os.path.join(archive.replace("file:", ""), "crlf.csv"))
 
 
-def test_hashed_split_table(spark, staging, monkeypatch):
+def test_joined_split_table(spark, staging, monkeypatch):
     from sluice.sources import text
     monkeypatch.setattr(text, "MAX_BROADCAST_CHUNKS", 0)
-    hashed = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
+    joined = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
     monkeypatch.setattr(text, "MAX_BROADCAST_CHUNKS", 200_000)
     plain = sorted((r.path, r.pos, r.line) for r in scan_lines(spark, staging).collect())
-    assert hashed == plain and len(plain) == 30
+    assert joined == plain and len(plain) == 30
 
 
-def test_hashed_rank_table(spark, monkeypatch):
+def test_joined_rank_table(spark, monkeypatch):
     from pyspark.sql import functions as F
 
     from sluice.operators import numbering
     df = spark.range(3000).select((F.col("id") % 7).cast("string").alias("path"),
                                   F.format_string("%04d", (F.col("id") * 37) % 1009).alias("line"))
     monkeypatch.setattr(numbering, "MAX_BROADCAST_CHUNKS", 0)
-    hashed = sorted(map(tuple, sort_lines(df).collect()))
+    joined = sorted(map(tuple, sort_lines(df).collect()))
     monkeypatch.setattr(numbering, "MAX_BROADCAST_CHUNKS", 200_000)
-    assert hashed == sorted(map(tuple, sort_lines(df).collect()))
+    assert joined == sorted(map(tuple, sort_lines(df).collect()))
 
 
 def test_sequence_export_over_many_splits(spark):
@@ -181,3 +181,41 @@ def test_sequence_export_over_many_splits(spark):
         off += len(line.encode()) + 2
     want += [("small.txt", 0, "a"), ("small.txt", 2, ""), ("small.txt", 3, "b")]
     assert sorted((os.path.basename(r.path), r.offset, r.line) for r in out) == sorted(want)
+
+
+def test_odd_file_names(spark):
+    """Names that Spark's reader skips, takes as patterns or reads compressed."""
+    folder = fresh_dir(spark, "odd-names").replace("file:", "")
+    os.makedirs(os.path.join(folder, "_folder"))
+    names = ["_x.csv", ".y.csv", "a[1].csv", "b{2}*?.csv", "plain.csv"]
+    for name in names:
+        _write(folder, name, ["h", "2", "1", "2"])
+    with open(os.path.join(folder, "X.GZ"), "wb") as f:
+        f.write(gzip.compress(b"h\n2\n1\n2\n"))
+    want = {name: ["h", "2", "1", "2"] for name in [*names, "X.GZ"]}
+
+    def by_name(rows, pos):
+        out = {}
+        for r in sorted(rows, key=lambda r: r[pos]):
+            out.setdefault(os.path.basename(r.path), []).append(r.line)
+        return out
+
+    assert by_name(scan_lines(spark, folder).collect(), "pos") == want
+    assert by_name(scan_lines(spark, [os.path.join(folder, n) for n in want]).collect(), "pos") == want
+    cleaned = clean_staged_files(spark, folder, fresh_dir(spark, "odd-clean")).collect()
+    assert by_name(cleaned, "line_no") == {n: ["h", "1", "2"] for n in want}
+    deduped, _ = dedupe_text_files(spark, [os.path.join(folder, n) for n in want],
+                                   fresh_dir(spark, "odd-deduped"))
+    assert by_name(deduped.collect(), "line_no") == {n: ["2", "1"] for n in want}
+
+
+def test_numbers_are_unique_with_extra_columns(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.operators.numbering import number_within
+    rows = spark.range(50_000).select((F.col("id") % 3).alias("g"), F.hash("id").alias("k"),
+                                      F.col("id").cast("string").alias("extra"))
+    got = number_within(rows, "g", [F.col("k")], "n", start=0).groupBy("g").agg(
+        F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last"))
+    for r in got.collect():
+        assert r["rows"] == r["numbers"] == r["last"] + 1
