@@ -22,10 +22,11 @@ from sluice.llm.byte_tokens import byte_letters
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Characters that are their own normal form and have one lower-case letter in
-# every Unicode version; other texts go through the library's normalizer.
 NEVER = 1 << 62  # the rank of a pair that does not merge
 LONG = 256       # bytes of a fragment that is merged on its own
+ROWS = 2000      # documents encoded at once, which bounds the memory of a task
+# Characters that are their own normal form and have one lower-case letter in
+# every Unicode version; other texts go through the library's normalizer.
 SIMPLE = r"\A[\x{00}-\x{12F}\x{131}-\x{2FF}]*\z"
 
 
@@ -230,16 +231,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
         bpe = ForcedBoundaryBpe(tokenizer_json)
         for batch in batches:
-            ids, ends = bpe.encode(batch.column(1))
-            ends = np.concatenate([[0], ends])
-            for at in range(0, batch.num_rows, 1000):  # bounds the size of the output batches
-                own = ends[at:at + 1001]
-                part = ids[own[0]:own[-1]].astype("<u4")
-                flat, cuts = part.tobytes(), (own - own[0]).tolist()
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids, ends = bpe.encode(part.column(1))
+                flat, cuts = ids.astype("<u4").tobytes(), [0, *ends.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 1000), pa.array(np.diff(own)),
+                    [part.column(0), pa.array(np.diff(cuts)),
                      pa.array([flat[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     bpe.decode(part, own[1:] - own[0]).cast(pa.string())],
+                     bpe.decode(ids, ends).cast(pa.string())],
                     names=["doc_id", "n_tokens", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
