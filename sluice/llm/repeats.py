@@ -11,6 +11,10 @@ refined piece by piece: each round deals the windows out by the piece in front,
 keeping the order reached so far, as the inverse Burrows-Wheeler step does.  A
 boundary opens between neighbours in the round where their common prefix ends;
 windows with no boundary between them at the end are equal.
+
+A passage that very many documents hold, each with other text around it, files
+as many different regions under one key.  Keys over HOT regions are dealt out
+over all tasks instead, window by window.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ GRAM = 64         # bytes of the substrings whose fingerprints file a window
 PIECES = 10       # pieces in which windows are compared
 BLOCK = 1 << 18   # bytes fingerprinted at once
 CHUNK = 1 << 19   # bytes of regions that are merged together, if keys allow
+HOT = 4096        # different regions of one key that a task merges at most
 REGION = f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, start int, windows int, key long, region long"
 
 
@@ -174,6 +179,32 @@ def _merge_regions(length: int):
     return run
 
 
+def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """What _merge_regions gives, for keys of any number of regions: windows are
+    named by a fingerprint of all their bytes and counted by key and name."""
+    def run(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        prints = Fingerprints(2 * length)
+        for batch in batches:
+            names = [prints.of(np.frombuffer(text, np.uint8), length).view(np.int64)
+                     for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("region"), pa.array(names, pa.list_(pa.int64()))],
+                names=["key", "region", "names"])
+
+    named = stored(texts.mapInArrow(run, "key long, region long, names array<long>"), "window-names")
+    windows = named.select("key", "region", F.posexplode("names").alias("at", "name"))
+    again = stored(windows.groupBy("key", "name").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                   "repeated-windows")
+    places = windows.join(again, ["key", "name"]).groupBy("key", "region").agg(
+        F.sort_array(F.collect_list("at")).alias("at"))
+    after = F.transform("at", lambda x: x + 1)
+    return places.select("key", "region", F.flatten(F.zip_with(
+        F.array_except("at", after), F.array_except(after, "at"), lambda a, b: F.array(a, b))).alias("runs"))
+
+
 def _region_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted regions."""
     def run(batches: Iterator) -> Iterator:
@@ -212,11 +243,15 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct(*ROW_KEY, "start", "windows")).alias("at"))
     distinct = stored(distinct.select("key", "region", "n", "at.*"), "distinct-regions")
     # Only keys with a region that occurs once need a look at the text.
-    open_keys = distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
-        "least = 1 and kinds > 1").select("key")
-    texts = _region_texts(docs, distinct.join(open_keys, "key"), length)
+    open_keys = stored(distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
+        "least = 1 and kinds > 1").select("key", "kinds"), "open-keys")
+    texts = _region_texts(docs, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length)
     merged = (texts.repartition("key").sortWithinPartitions("key")
               .mapInArrow(_merge_regions(length), "key long, region long, runs array<int>"))
+    hot = open_keys.where(F.col("kinds") > HOT)
+    if not hot.isEmpty():
+        merged = merged.unionByName(_repeated_windows(
+            _region_texts(docs, distinct.join(hot, "key"), length), length))
     once = merged.where("size(runs) > 0").join(
         distinct.where("n = 1").select("key", "region"), ["key", "region"])
     whole = distinct.where("n > 1").select(
