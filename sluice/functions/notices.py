@@ -29,6 +29,7 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def payload_text(value) -> Column:
@@ -41,12 +42,20 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _text_field(v: Column):
+def _text_field(v: Column, payload: Column, name: str):
     """(value, ok) for a field holding text: strings as given, numbers and
-    booleans as their JSON text, null or absent as null."""
+    booleans as their JSON text, null or absent as null.
+
+    A number is taken from the payload as written there (``1.50``, ``1e2``),
+    after the last mention of its key; inside a string value the key's quotes
+    would be escaped."""
     kind = _kind(v)
     ok = v.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return F.variant_get(v, "$", "string"), ok
+    text = F.variant_get(v, "$", "string")
+    written = F.regexp_extract_all(
+        payload, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.when(kind.rlike(_NUMBER_TYPE), F.coalesce(
+        F.try_element_at(written, F.lit(-1)), text)).otherwise(text), ok
 
 
 def _flag_field(v: Column):
@@ -97,7 +106,7 @@ def decode(payload: Column, legacy: bool = False) -> Column:
         elif legacy and f == "taskId":
             val, good = _long_field(v)
         else:
-            val, good = _text_field(v)
+            val, good = _text_field(v, payload, f)
         ok = ok & F.coalesce(good, F.lit(False))
         values.append(val.alias(f))
     return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *values)

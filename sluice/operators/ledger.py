@@ -21,13 +21,20 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every ledger row, with the winning status for updated tasks; unknown
-    tasks gain nothing and rows without a task id are untouched."""
-    win = winning_updates(updates)
-    return (ledger.join(win, "task_id", "left")
-            .select("task_id", F.coalesce(F.when(F.col("new_status").isNotNull(),
-                                                 F.col("new_status")), F.col("status"))
-                    .alias("status")))
+    """Every ledger row with all its columns, and the winning status for
+    updated tasks; unknown tasks gain nothing and rows without a task id are
+    untouched."""
+    status = F.coalesce("new_status", "status").alias("status")
+    return ledger.join(winning_updates(updates), "task_id", "left").select(
+        *[status if c == "status" else c for c in ledger.columns])
+
+
+def latest_status(log: DataFrame) -> DataFrame:
+    """``task_id, status, entry_id, logged_at`` of each task's last entry.  The
+    entry order decides, not the writers' clocks; a null status stays null."""
+    last = F.max(F.struct("entry_id", "status", "logged_at")).alias("last")
+    return (log.where(F.col("task_id").isNotNull()).groupBy("task_id").agg(last)
+            .select("task_id", "last.status", "last.entry_id", "last.logged_at"))
 
 
 def task_outcomes(ledger: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import ledger as L
 from sluice.operators.notices import numeric_task_id
-from sluice.plans.notices import decoded
+from sluice.plans.notices import accepted
 from sluice.session import fresh_dir
 from sluice.sinks import ledger as store
 from sluice.sources.tables import read_table
@@ -34,7 +34,7 @@ FROM task_status WHERE task_id IS NOT NULL GROUP BY task_id
 
 def notification_ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Notices never logged and ledger tasks without a notice."""
-    ids = (decoded(spark, root).where(~F.col("skipProcessing"))
+    ids = (accepted(spark, root).where(~F.col("skipProcessing"))
            .select(numeric_task_id("taskId").alias("task_id")).where(F.col("task_id").isNotNull()))
     return L.reconcile(ids, read_table(spark, root, "task_status"))
 
@@ -63,7 +63,7 @@ def status_update(spark: SparkSession, root: str, ledger_path: str | None = None
     if store.current_version(spark, path) is None:
         store.append_batch(spark, path, read_table(spark, root, "task_status")
                            .select("task_id", "status"), "initial")
-    current = store.read_ledger(spark, path, LEDGER_SCHEMA)
+    current = store.read_ledger(spark, path, f"{LEDGER_SCHEMA}, batch string")
     store.rewrite(spark, path, L.apply_updates(current, read_table(spark, root, "status_updates")))
     return store.read_ledger(spark, path, LEDGER_SCHEMA)
 
@@ -74,3 +74,15 @@ WITH w AS (SELECT task_id, arg_max(status, (updated_at, status)) AS s FROM statu
 SELECT t.task_id, coalesce(w.s, t.status) AS status
 FROM task_status t LEFT JOIN w ON t.task_id = w.task_id
 """
+
+
+def latest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current status of every task in the ordered status log."""
+    return L.latest_status(read_table(spark, root, "status_log"))
+
+
+LATEST_STATUS_SQL = """
+SELECT task_id, status, entry_id, logged_at FROM status_log WHERE task_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY entry_id DESC NULLS LAST,
+                           status DESC NULLS LAST, logged_at DESC NULLS LAST) = 1
+"""

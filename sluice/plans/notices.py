@@ -27,14 +27,33 @@ def _records(spark: SparkSession, root: str, topic: str | None = None) -> DataFr
     return df.where(F.col("topic") == topic) if topic else df
 
 
+def accepted(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Notices of the ingest or the legacy topic that decode."""
+    topic = O.LEGACY_TOPIC if legacy else O.NOTICE_TOPIC
+    return O.decode_notifications(_records(spark, root, topic), legacy=legacy)
+
+
+def write_rejects(spark: SparkSession, root: str, legacy: bool = False,
+                  rejects_dir: str | None = None) -> DataFrame:
+    """Write the records of a topic that its decoder rejects, with their raw
+    payload, to a table of their own; returns that table."""
+    topic = O.LEGACY_TOPIC if legacy else O.NOTICE_TOPIC
+    found = O.rejected_notifications(_records(spark, root, topic), legacy=legacy)
+    folder = rejects_dir or fresh_dir(spark, "rejects")
+    found.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
 def decoded(spark: SparkSession, root: str) -> DataFrame:
-    """Five-field notices of the ingest topic that decode."""
-    return O.decode_notifications(_records(spark, root, O.NOTICE_TOPIC))
+    """Five-field notices of the ingest topic; rejects go to their own table."""
+    write_rejects(spark, root)
+    return accepted(spark, root)
 
 
 def decoded_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Four-field notices of the legacy topic that decode."""
-    return O.decode_notifications(_records(spark, root, O.LEGACY_TOPIC), legacy=True)
+    """Four-field notices of the legacy topic; rejects go to their own table."""
+    write_rejects(spark, root, legacy=True)
+    return accepted(spark, root, legacy=True)
 
 
 def payload_text_query(spark: SparkSession, root: str) -> DataFrame:
@@ -48,36 +67,34 @@ SELECT topic, "partition", "offset", decode(value) AS payload FROM notice_record
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
-    """Records that their topic's decoder rejects, with the raw payload."""
-    return (O.rejected_notifications(_records(spark, root, O.NOTICE_TOPIC))
-            .unionByName(O.rejected_notifications(_records(spark, root, O.LEGACY_TOPIC),
-                                                  legacy=True)))
+    """The reject tables of both topics."""
+    return write_rejects(spark, root).unionByName(write_rejects(spark, root, legacy=True))
 
 
 def encoded(spark: SparkSession, root: str) -> DataFrame:
     """Decoded notices encoded back to JSON with explicit nulls."""
-    return O.encode_notifications(decoded(spark, root))
+    return O.encode_notifications(accepted(spark, root))
 
 
 def rendered(spark: SparkSession, root: str) -> DataFrame:
     """Colon-separated text of decoded current and legacy notices."""
-    return (O.render_notifications(decoded(spark, root))
-            .unionByName(O.render_notifications(decoded_legacy(spark, root), legacy=True)))
+    return (O.render_notifications(accepted(spark, root))
+            .unionByName(O.render_notifications(accepted(spark, root, legacy=True), legacy=True)))
 
 
 def skip_filtered(spark: SparkSession, root: str) -> DataFrame:
     """Decoded notices not flagged skipProcessing."""
-    return O.skip_filter(decoded(spark, root))
+    return O.skip_filter(accepted(spark, root))
 
 
 def destinations(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded notice's destination."""
-    return O.destinations(decoded(spark, root))
+    return O.destinations(accepted(spark, root))
 
 
 def all_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Current and widened legacy notices in one five-field table."""
-    return decoded(spark, root).unionByName(O.widen_legacy(decoded_legacy(spark, root)))
+    return accepted(spark, root).unionByName(O.widen_legacy(accepted(spark, root, legacy=True)))
 
 
 def duplicate_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +111,7 @@ FROM notice_records WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*
 
 def task_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Task ids shared by notices for different files."""
-    return O.task_id_collisions(decoded(spark, root))
+    return O.task_id_collisions(accepted(spark, root))
 
 
 def normalize_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +154,7 @@ FROM staged_files
 
 def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Codes for each distinct notified source path against the listing."""
-    names = (decoded(spark, root).where(F.col("fileName").isNotNull())
+    names = (accepted(spark, root).where(F.col("fileName").isNotNull())
              .select(F.col("fileName").alias("file_name")).distinct())
     return O.manifest_codes(names, read_table(spark, root, "staged_files"))
 
@@ -215,7 +232,7 @@ def publish_notifications(spark: SparkSession, root: str, archive_path: str | No
 def copy_files(spark: SparkSession, root: str, mirror_root: str, out_dir: str | None = None) -> DataFrame:
     """Copy each notified (source, destination) pair once under a mirrored
     file tree and report ``file_name, destination, code``."""
-    return copy_notified(spark, decoded(spark, root), out_dir or fresh_dir(spark, "copy-codes"),
+    return copy_notified(spark, accepted(spark, root), out_dir or fresh_dir(spark, "copy-codes"),
                          mirror_root)
 
 

@@ -3,8 +3,9 @@
 Appends are written as one partition per batch id with dynamic partition
 overwrite, so replaying a batch after a failure rewrites the same partition
 instead of adding rows twice.  A rewrite (applying status updates to every
-row of a task) produces a new version folder; readers always take the
-newest complete version, and older versions stay for audit until a
+row of a task) produces a new version folder in which every row keeps its
+batch, so a batch replayed later still counts as applied.  Readers always take
+the newest complete version, and older versions stay for audit until a
 retention job removes them.
 """
 
@@ -40,11 +41,12 @@ def _commit(spark: SparkSession, folder: str) -> None:
 
 
 def append_batch(spark: SparkSession, path: str, rows: DataFrame, batch_id: str) -> None:
-    """Add ``rows`` as batch ``batch_id``; a replay of the same batch id
-    replaces that batch's rows."""
-    v = current_version(spark, path)
-    if v is None:
-        v = 0
+    """Add ``rows`` as batch ``batch_id`` (a number or plain name).  A replay
+    replaces that batch's rows, or changes nothing once a rewrite has taken
+    the batch over, as its rows may have newer statuses by then."""
+    v = current_version(spark, path) or 0
+    if v and fs.exists(spark, f"{path}/v{v - 1}/batch={batch_id}"):
+        return
     folder = f"{path}/v{v}"
     (rows.withColumn("batch", F.lit(str(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -54,38 +56,34 @@ def append_batch(spark: SparkSession, path: str, rows: DataFrame, batch_id: str)
 
 
 def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest version's rows (without the batch column)."""
+    """The newest version's rows; ``batch`` is a column like any other."""
     v = current_version(spark, path)
     if v is None:
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(f"{path}/v{v}").select(*cols)
+    stored = schema if "batch" in cols else f"{schema}, batch string"
+    return spark.read.schema(stored).parquet(f"{path}/v{v}").select(*cols)
 
 
 def rewrite(spark: SparkSession, path: str, rows: DataFrame) -> int:
-    """Store ``rows`` as the ledger's full new content; returns the new
-    version number.  ``rows`` may be computed from the current version."""
+    """Store ``rows``, each with its ``batch``, as the ledger's full new
+    content; returns the new version number.  ``rows`` may be computed from
+    the current version."""
     v = current_version(spark, path)
     nxt = 0 if v is None else v + 1
     folder = f"{path}/v{nxt}"
-    rows.withColumn("batch", F.lit("rewrite")).write.mode("overwrite") \
-        .partitionBy("batch").parquet(folder)
+    rows.write.mode("overwrite").partitionBy("batch").parquet(folder)
     _commit(spark, folder)
     return nxt
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, key: list[str],
                 properties: dict | None = None) -> None:
-    """Append ledger rows to a JDBC table, skipping keys already present so
-    a replayed batch inserts nothing twice."""
-    spark = rows.sparkSession
+    """Append ledger rows to an existing JDBC table, skipping keys already
+    present so a replayed batch inserts nothing twice."""
     props = dict(properties or {})
-    try:
-        present = spark.read.jdbc(url, table, properties=props).select(*key)
-        rows = rows.join(present, key, "left_anti")
-    except Exception:
-        pass
-    rows.write.jdbc(url, table, mode="append", properties=props)
+    present = rows.sparkSession.read.jdbc(url, table, properties=props).select(*key)
+    rows.join(present, key, "left_anti").write.jdbc(url, table, mode="append", properties=props)
 
 
 def update_jdbc(updates: DataFrame, url: str, table: str, staging_table: str,

@@ -12,6 +12,7 @@ CASES = [
     ("task_outcomes", ledger.task_outcomes, ledger.TASK_OUTCOMES_SQL),
     ("status_append", ledger.status_append, ledger.STATUS_APPEND_SQL),
     ("status_update", ledger.status_update, ledger.STATUS_UPDATE_SQL),
+    ("latest_status", ledger.latest_status, ledger.LATEST_STATUS_SQL),
 ]
 
 
@@ -39,3 +40,19 @@ def test_update_example(spark):
                                 "task_id long, status string, updated_at string")
     out = sorted(apply_updates(led, upd).collect(), key=lambda r: str(r.task_id))
     assert [(r.task_id, r.status) for r in out] == [(3, "HDFS_COMPLETE"), (None, "X")]
+
+
+def test_replay_after_a_rewrite_adds_nothing(spark):
+    from sluice.operators.ledger import apply_updates
+    from sluice.session import fresh_dir
+    from sluice.sinks import ledger as store
+    path, schema = fresh_dir(spark, "ledger"), "task_id long, status string"
+    first = spark.createDataFrame([(1, "INITED"), (1, "INITED"), (2, None)], schema)
+    more = spark.createDataFrame([(3, "INITED")], schema)
+    store.append_batch(spark, path, first, "0")
+    updates = spark.createDataFrame([(1, "FINAL_HDFS", 5)], schema + ", updated_at long")
+    store.rewrite(spark, path, apply_updates(store.read_ledger(spark, path, schema + ", batch string"), updates))
+    for rows, batch in ((first, "0"), (more, "1"), (more, "1")):
+        store.append_batch(spark, path, rows, batch)
+    got = sorted(map(str, (tuple(r) for r in store.read_ledger(spark, path, schema).collect())))
+    assert got == ["(1, 'FINAL_HDFS')", "(1, 'FINAL_HDFS')", "(2, None)", "(3, 'INITED')"]

@@ -53,6 +53,23 @@ def test_notification_examples(spark):
     assert out.select(render(LEGACY_FIELDS).alias("r")).first().r == "0:fileName:true:hdfsLocation"
 
 
+def test_numbers_keep_their_text(spark):
+    from sluice.functions.notices import decode
+    written = ["1.50", "1e2", "-0", "1E400", "12345678901234567890123"]
+    rows = [(f'{{"fileName": "\\"taskId\\": 9", "taskId": 3, "taskId" : {n}}}',) for n in written]
+    got = spark.createDataFrame(rows, "p string").select(decode(F.col("p")).alias("d")).collect()
+    assert [(r.d.ok, r.d.taskId) for r in got] == [(True, n) for n in written]
+
+
+def test_strict_mode_fails_on_a_reject(spark):
+    from sluice.operators.notices import decode_notifications
+    rows = spark.createDataFrame([("t", 0, 7, bytearray(b"{bad"))],
+                                 "topic string, partition int, offset long, value binary")
+    assert decode_notifications(rows).count() == 0
+    with pytest.raises(Exception, match="t/0/7"):
+        decode_notifications(rows, strict=True).collect()
+
+
 def test_encode_round_trip(spark, sf001):
     from pyspark.sql import functions as F
     from sluice.functions.notices import decode
