@@ -25,7 +25,7 @@ from sluice.sources.arrowfs import open_fs
 # Executor tasks receive the copy functions by value (see sources.arrowfs).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USABLE, MISSING, DIRECTORY, WRITE_FAILED = 0, -1, -2, -3
+USABLE, MISSING, DIRECTORY, WRITE_FAILED, UNREADABLE = 0, -1, -2, -3, -4
 # Where a notice without a destination is staged.
 DEFAULT_STAGE = "/stage/data_csv/"
 
@@ -47,6 +47,22 @@ def probe(path: str | None) -> int:
     return USABLE
 
 
+def check_readable(path: str) -> int:
+    """UNREADABLE for a gzip file that breaks off or is damaged, else 0."""
+    import gzip
+    import zlib
+    if not path.lower().endswith(".gz"):
+        return USABLE
+    f, p = open_fs(path)
+    try:
+        with f.open_input_stream(p, compression=None) as raw, gzip.GzipFile(fileobj=raw) as text:
+            while text.read(1 << 22):
+                pass
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return UNREADABLE
+    return USABLE
+
+
 def copy_one(src: str | None, dst: str | None) -> int:
     """Copy one file; returns its result code.  A failed attempt removes
     the temporary file it created."""
@@ -110,6 +126,13 @@ def probe_manifest(paths: DataFrame, src_col: str = "_src") -> DataFrame:
     return paths.repartition(_tasks(paths), src_col).mapInPandas(lambda it: _run(it, probe, [src_col]), schema)
 
 
+def readable_manifest(paths: DataFrame, col: str) -> DataFrame:
+    """Add ``code`` (0 readable to the end, -4 not) to each row of files."""
+    schema = StructType(list(paths.schema.fields) + [StructField("code", IntegerType())])
+    return paths.repartition(_tasks(paths), col).mapInPandas(
+        lambda it: _run(it, check_readable, [col]), schema)
+
+
 def default_destination(file_name) -> object:
     """Where a notice is staged when it names no destination."""
     return F.concat(F.lit(DEFAULT_STAGE), base_name(file_name))

@@ -101,19 +101,26 @@ def test_many_splits(spark):
 def test_clean_copied_sorts_by_second_field(spark, staging):
     from sluice.plans.ingest import clean_copied
     dest = os.path.join(staging, "plain.csv")
-    copied = spark.createDataFrame([(dest, True, 5), (dest, False, 1)],
-                                   "destination string, skipHeader boolean, offset long")
+    schema = "fileName string, destination string, skipHeader boolean, offset long"
+    # The greatest source is the one copied, so its notice decides.
+    copied = spark.createDataFrame([("b", dest, True, 5), ("b", dest, False, 1), ("a", dest, False, 9)], schema)
     target = fresh_dir(spark, "cleaned")
     manifest = clean_copied(spark, copied, target, None).collect()
     assert [r.published for r in manifest] == [True]
     published = os.path.join(target.replace("file:", ""), dest.lstrip("/"))
     with open(published) as f:
         assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", ""]
-    keep = spark.createDataFrame([(dest, False, 9)], "destination string, skipHeader boolean, offset long")
+    # A truncated gzip file, made up for the test, is set aside; the other is published.
+    broken = os.path.join(fresh_dir(spark, "broken").replace("file:", ""), "x.csv.gz")
+    os.makedirs(os.path.dirname(broken))
+    with open(broken, "wb") as f:
+        f.write(gzip.compress(b"a\nb\n")[:12])
+    keep = spark.createDataFrame([("a", dest, False, 9), ("a", broken, False, 9)], schema)
     target = fresh_dir(spark, "cleaned")
-    clean_copied(spark, keep, target, None)
+    manifest = clean_copied(spark, keep, target, None).collect()
+    assert sorted((r.published, r.name == broken) for r in manifest) == [(False, True), (True, False)]
     with open(os.path.join(target.replace("file:", ""), dest.lstrip("/"))) as f:
-        assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", "id,n", "id,n", ""]
+        assert f.read().split("\n") == ["id,n", "1,a", "2,b", "2,b", "10,c", ""]
 
 
 def test_failures_leave_sources_in_place(spark, staging):
