@@ -13,8 +13,9 @@ boundary opens between neighbours in the round where their common prefix ends;
 windows with no boundary between them at the end are equal.
 
 A passage that very many documents hold, each with other text around it, files
-as many different regions under one key.  Keys over HOT regions are dealt out
-over all tasks instead, window by window.
+as many different regions under one key.  The regions of keys over HOT are filed
+again under longer substrings: most windows then stand alone or in equal regions,
+and in the end a key is a whole window.
 """
 
 from __future__ import annotations
@@ -63,14 +64,15 @@ class Fingerprints:
         return found ^ found >> np.uint64(32)
 
 
-def cut_regions(text: bytes, length: int, prints: Fingerprints) -> list[tuple[int, int, int]]:
-    """Regions of a text: start, number of windows, and key."""
+def cut_regions(text: bytes, length: int, gram: int, prints: Fingerprints) -> list[tuple[int, int, int]]:
+    """Regions of a text: start, number of windows, and key, the smallest
+    fingerprint among the substrings of ``gram`` bytes."""
     import numpy as np
 
-    width, regions = length - GRAM + 1, []
+    width, regions = length - gram + 1, []
     for at in range(0, len(text) - length + 1, BLOCK):
         data = np.frombuffer(text[at:at + BLOCK + length - 1], np.uint8)
-        grams = prints.of(data, GRAM)
+        grams = prints.of(data, gram)
         # The place in the low bits lets the leftmost of equal fingerprints win.
         placed = (grams & ~np.uint64((1 << 20) - 1)) | np.arange(len(grams), dtype=np.uint64)
         rows = np.full(-(-len(placed) // width) * width, np.uint64((1 << 64) - 1))
@@ -86,8 +88,8 @@ def cut_regions(text: bytes, length: int, prints: Fingerprints) -> list[tuple[in
     return regions
 
 
-def _all_regions(docs: DataFrame, length: int) -> DataFrame:
-    """Every region of every document, with a hash of its bytes."""
+def _all_regions(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """Every region of every text, with a hash of its bytes."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from xxhash import xxh3_64_intdigest
@@ -98,7 +100,7 @@ def _all_regions(docs: DataFrame, length: int) -> DataFrame:
             for row, text in enumerate(text_bytes(batch.column(2))):
                 out += [(ids[0][row], ids[1][row], start, n, key,
                          xxh3_64_intdigest(text[start:start + n - 1 + length]) - (1 << 63))
-                        for start, n, key in cut_regions(text, length, prints)]
+                        for start, n, key in cut_regions(text, length, gram, prints)]
                 if len(out) > 100_000:
                     yield _batch(out)
                     out = []
@@ -113,7 +115,7 @@ def _all_regions(docs: DataFrame, length: int) -> DataFrame:
             [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
             names=[*ROW_KEY, "start", "windows", "key", "region"])
 
-    return docs.select(*row_key(), F.col("text").cast("string")).mapInArrow(run, REGION)
+    return texts.select(*ROW_KEY, "text").mapInArrow(run, REGION)
 
 
 def equal_windows(data, starts, windows, length: int, prints: Fingerprints):
@@ -179,33 +181,7 @@ def _merge_regions(length: int):
     return run
 
 
-def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """What _merge_regions gives, for keys of any number of regions: windows are
-    named by a fingerprint of all their bytes and counted by key and name."""
-    def run(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        prints = Fingerprints(2 * length)
-        for batch in batches:
-            names = [prints.of(np.frombuffer(text, np.uint8), length).view(np.int64)
-                     for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("region"), pa.array(names, pa.list_(pa.int64()))],
-                names=["key", "region", "names"])
-
-    named = stored(texts.mapInArrow(run, "key long, region long, names array<long>"), "window-names")
-    windows = named.select("key", "region", F.posexplode("names").alias("at", "name"))
-    again = stored(windows.groupBy("key", "name").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
-                   "repeated-windows")
-    places = windows.join(again, ["key", "name"]).groupBy("key", "region").agg(
-        F.sort_array(F.collect_list("at")).alias("at"))
-    after = F.transform("at", lambda x: x + 1)
-    return places.select("key", "region", F.flatten(F.zip_with(
-        F.array_except("at", after), F.array_except(after, "at"), lambda a, b: F.array(a, b))).alias("runs"))
-
-
-def _region_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _region_texts(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted regions."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -222,8 +198,7 @@ def _region_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     by_row = wanted.groupBy(*ROW_KEY).agg(
         F.collect_list(F.struct("start", "windows", "key", "region")).alias("regions"))
-    return docs.select(*row_key(), F.col("text").cast("string").alias("text")).join(by_row, ROW_KEY).select(
-        "text", "regions").mapInArrow(run, "key long, region long, windows int, text binary")
+    return texts.join(by_row, ROW_KEY).select("text", "regions").mapInArrow(run, "key long, region long, windows int, text binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -234,7 +209,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     overlapping; documents without any do not appear.  ``length`` must be a
     multiple of PIECES and over GRAM.
     """
-    regions = stored(_all_regions(docs, length), "regions")
+    return _spans(docs.select(*row_key(), F.col("text").cast("string").alias("text")), length, GRAM)
+
+
+def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
+    """The spans of ``source`` (row key, text), with windows filed by ``gram``."""
+    regions = stored(_all_regions(source, length, gram), "regions")
     # Written out, so that the join can split a key that very many regions have.
     shared = stored(regions.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"),
                     "shared-keys")
@@ -245,13 +225,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     # Only keys with a region that occurs once need a look at the text.
     open_keys = stored(distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
         "least = 1 and kinds > 1").select("key", "kinds"), "open-keys")
-    texts = _region_texts(docs, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length)
+    texts = _region_texts(source, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length)
     merged = (texts.repartition("key").sortWithinPartitions("key")
               .mapInArrow(_merge_regions(length), "key long, region long, runs array<int>"))
     hot = open_keys.where(F.col("kinds") > HOT)
     if not hot.isEmpty():
-        merged = merged.unionByName(_repeated_windows(
-            _region_texts(docs, distinct.join(hot, "key"), length), length))
+        wide = stored(_region_texts(source, distinct.join(hot, "key"), length).select(
+            F.col("key").alias(ROW_KEY[0]), F.col("region").alias(ROW_KEY[1]), "text"), "hot-regions")
+        again = _spans(wide, length, length + 1 - max(1, (length + 1 - gram) // 7))
+        merged = merged.unionByName(again.select(
+            F.col(ROW_KEY[0]).alias("key"), F.col(ROW_KEY[1]).alias("region"),
+            F.flatten(F.transform("spans", lambda x: F.array(x["start"], x["end"] + 1 - length))).alias("runs")))
     once = merged.where("size(runs) > 0").join(
         distinct.where("n = 1").select("key", "region"), ["key", "region"])
     whole = distinct.where("n > 1").select(
