@@ -223,12 +223,12 @@ def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct(*ROW_KEY, "start", "windows")).alias("at"))
     distinct = stored(distinct.select("key", "region", "n", "at.*"), "distinct-regions")
     # Only keys with a region that occurs once need a look at the text.
-    open_keys = stored(distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
-        "least = 1 and kinds > 1").select("key", "kinds"), "open-keys")
+    open_keys = distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
+        "least = 1 and kinds > 1").select("key", "kinds")
     texts = _region_texts(source, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length)
     merged = (texts.repartition("key").sortWithinPartitions("key")
               .mapInArrow(_merge_regions(length), "key long, region long, runs array<int>"))
-    hot = open_keys.where(F.col("kinds") > HOT)
+    hot = stored(open_keys.where(F.col("kinds") > HOT), "hot-keys")
     if not hot.isEmpty():
         wide = stored(_region_texts(source, distinct.join(hot, "key"), length).select(
             F.col("key").alias(ROW_KEY[0]), F.col("region").alias(ROW_KEY[1]), "text"), "hot-regions")
