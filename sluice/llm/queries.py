@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (bpe, classifier, credentials, embeddings, packing, pages, quality, repeats,
-                        simhash)
+from sluice.llm import (bpe, chat, classifier, credentials, embeddings, packing, pages, quality,
+                        repeats, simhash)
 from sluice.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     anywhere else."""
     return repeats.remove_repeats(read_table(spark, root, "documents"), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_format(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired at least cost, and a digest of
+    the rendered text."""
+    return chat.format_chats(read_table(spark, root, "conversations")).withColumn(
+        "n_chars", F.length("text").cast("long")).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
