@@ -59,14 +59,14 @@ def word_stats(text: bytes, lines: list[bytes]) -> tuple[int, ...]:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """Per document: its STATS, and for each distinct normal line its hash, its
-    words over all occurrences, and the hash of the longest other line."""
+    """Per document: its STATS, a hash of the set of its normal lines, and for
+    each of them its hash and its words over all occurrences."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from xxhash import xxh64_intdigest
 
         for batch in batches:
-            stats, hashes, counts, bodies, offsets = [], [], [], [], [0]
+            stats, wholes, hashes, counts, offsets = [], [], [], [], [0]
             for text in text_bytes(batch.column(4)):
                 lines = text.split(b"\n")
                 stats.append(word_stats(text, lines))
@@ -74,26 +74,22 @@ def _line_table(docs: DataFrame) -> DataFrame:
                 for line in map(normal_line, lines):
                     if line:
                         words[line] = words.get(line, 0) + line.count(b" ") + 1
-                own = {line: xxh64_intdigest(line) >> 1 for line in words}
-                longest = sorted(words, key=lambda x: (-len(x), own[x]))[:2]
-                for line, hashed in own.items():
-                    other = [x for x in longest if x != line]
-                    hashes.append(hashed)
-                    counts.append(words[line])
-                    bodies.append(own[other[0]] if other else 0)
+                own = [xxh64_intdigest(line) >> 1 for line in words]
+                wholes.append(xxh64_intdigest(b"".join(x.to_bytes(8, "little") for x in sorted(own))) >> 1)
+                hashes += own
+                counts += words.values()
                 offsets.append(len(hashes))
             lines = pa.StructArray.from_arrays(
-                [pa.array(hashes, pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array(bodies, pa.int64())], names=["line", "words", "body"])
+                [pa.array(hashes, pa.int64()), pa.array(counts, pa.int64())], names=["line", "words"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], *(pa.array(c, pa.int64()) for c in (zip(*stats) if stats else [[]] * 5)),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lines)],
-                names=["doc_id", *ROW_KEY, "host", *STATS, "lines"])
+                 pa.array(wholes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lines)],
+                names=["doc_id", *ROW_KEY, "host", *STATS, "whole", "lines"])
 
-    kinds = ", ".join(f"{name} long" for name in ["doc_id", *ROW_KEY, "host", *STATS])
+    kinds = ", ".join(f"{name} long" for name in ["doc_id", *ROW_KEY, "host", *STATS, "whole"])
     return docs.select(F.col("doc_id").cast("long"), *row_key(),
                        F.xxhash64(F.col("source").cast("string")), F.col("text").cast("string")).mapInArrow(
-        run, f"{kinds}, lines array<struct<line long, words long, body long>>")
+        run, f"{kinds}, lines array<struct<line long, words long>>")
 
 
 def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float = 0.005,
@@ -104,8 +100,8 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float =
 
     A line is boilerplate of a host (``source``) if more than ``min_documents``
     and more than ``max_share`` of the host's documents have it.  Documents
-    count as different only if their longest other lines differ, so copies of
-    one document never make its lines boilerplate.  Returns one row per row of
+    count as different only if their sets of lines differ, so copies of one
+    document never make its lines boilerplate.  Returns one row per row of
     ``docs``: doc_id, the row key, the word statistics, base_failed (under
     ``min_words`` words, or more than ``max_repeated`` of them in repeated
     windows), removed_words, removed_lines (hashes) and kept, which is false if
@@ -113,10 +109,10 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float =
     text has no words; documents without a source share one host.
     """
     table = stored(_line_table(docs).withColumn("row", F.monotonically_increasing_id()), "lines")
-    lines = table.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
+    lines = table.select("row", "host", "whole", F.explode("lines").alias("l")).select("row", "host", "whole", "l.*")
     limits = table.groupBy("host").agg(
         F.greatest(F.lit(min_documents), F.count("*") * max_share).alias("most"))
-    common = (lines.groupBy("host", "line", "body").agg(F.lit(1).alias("one"))
+    common = (lines.groupBy("host", "line", "whole").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("documents"))
               .where(F.col("documents") > min_documents)
               .join(limits, "host").where("documents > most").select("host", "line"))
@@ -124,7 +120,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float =
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
     failed = (F.col("n_words") < min_words) | (
         F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (table.drop("lines", "host").join(removed, "row", "left").drop("row")
+    return (table.drop("lines", "host", "whole").join(removed, "row", "left").drop("row")
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (
