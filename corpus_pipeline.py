@@ -26,8 +26,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cuts out strings of 400 bytes that occur anywhere else."""
-    return repeats.drop_repeats(docs, length=400)
+    """Cuts out passages of over 50 words that occur anywhere else."""
+    return repeats.drop_repeats(docs, words=51)
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

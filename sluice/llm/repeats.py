@@ -16,10 +16,15 @@ A passage that very many documents hold, each with other text around it, files
 as many different regions under one key.  The regions of keys over HOT are filed
 again under longer substrings: most windows then stand alone or in equal regions,
 and in the end a key is a whole window.
+
+Passages can also be measured in words.  Each word then stands as a code of fixed
+length, so that a number of words is a number of bytes.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import sys
 from collections.abc import Iterator
 
@@ -32,10 +37,13 @@ from sluice.llm.common import ROW_KEY, row_key, stored, text_bytes
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 64         # bytes of the substrings whose fingerprints file a window
-PIECES = 10       # pieces in which windows are compared
+PIECES = 10       # pieces in which windows are compared, or a divisor of it
 BLOCK = 1 << 18   # bytes fingerprinted at once
 CHUNK = 1 << 19   # bytes of regions that are merged together, if keys allow
 HOT = 4096        # different regions of one key that a task merges at most
+CODE = 5          # bytes that stand for a word
+# Characters from U+3000 to U+DFFF, whose scripts mostly set no spaces, are words.
+WORD = re.compile(rb"[\xe3-\xed][\x80-\xbf]{2}|[^\s\xe3-\xed]+")
 REGION = f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, start int, windows int, key long, region long"
 
 
@@ -126,12 +134,13 @@ def equal_windows(data, starts, windows, length: int, prints: Fingerprints):
     """
     import numpy as np
 
-    size = length // PIECES
+    pieces_each = math.gcd(length, PIECES)
+    size = length // pieces_each
     first = np.repeat(starts - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
     pieces = prints.of(data, size)
     names = np.unique(pieces, return_inverse=True)[1].astype(np.uint32)
     order, block = np.arange(len(first)), np.zeros(len(first), np.int64)
-    for piece in range(PIECES - 1, -1, -1):
+    for piece in range(pieces_each - 1, -1, -1):
         front = names[first + piece * size]
         for half in (front & np.uint32(0xFFFF), front >> np.uint32(16)):  # deals out by the piece
             order = order[np.argsort(half.astype(np.uint16)[order], kind="stable")]
@@ -206,12 +215,36 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     bytes that starts anywhere else too, in the same document or another.
 
     Returns the row key and spans, an array of (start, end), possibly
-    overlapping; documents without any do not appear.  ``length`` must be a
-    multiple of PIECES and over GRAM.
+    overlapping; documents without any do not appear.  ``length`` must be over
+    GRAM.
     """
     return _spans(docs.select(*row_key(), F.col("text").cast("string").alias("text")), length, GRAM)
 
 
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Like ``repeated_spans`` for passages of ``words`` words, whatever space is
+    between them; the spans count words."""
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        from xxhash import xxh3_64_digest
+
+        for batch in batches:
+            codes: dict[bytes, bytes] = {}
+            out = []
+            for text in text_bytes(batch.column(2)):
+                own = WORD.findall(text)
+                codes.update((word, xxh3_64_digest(word)[:CODE]) for word in set(own) - codes.keys())
+                out.append(b"".join(map(codes.__getitem__, own)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())],
+                                             names=[*ROW_KEY, "text"])
+
+    coded = docs.select(*row_key(), F.col("text").cast("string").alias("text")).mapInArrow(
+        run, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, text binary")
+    # The next word's code may start alike by chance: only whole codes count.
+    return _spans(coded, words * CODE, GRAM).withColumn("spans", F.transform("spans", lambda x: F.struct(
+        F.ceil(x["start"] / CODE).cast("int").alias("start"), F.floor(x["end"] / CODE).cast("int").alias("end"))))
+
+
 def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
     """The spans of ``source`` (row key, text), with windows filed by ``gram``."""
     regions = stored(_all_regions(source, length, gram), "regions")
@@ -248,14 +281,14 @@ def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
         F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """Cut all repeated spans out of every whole text of ``docs`` (doc_id, text;
     more columns are ignored).
 
     Returns one row per row of ``docs``: doc_id, the row key, n_bytes,
     n_removed, n_spans (maximal removed runs) and kept, the remaining bytes.
     Repeats are judged on the texts as given, so every copy goes.  A null text
-    is empty.
+    is empty.  With ``words``, passages of so many words count, not ``length``.
     """
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -264,7 +297,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             out = []
             for text, spans in zip(text_bytes(batch.column(3)), batch.column(4).to_pylist()):
                 kept, at, runs = [], 0, 0
-                for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+                found = sorted((s["start"], s["end"]) for s in spans or [])
+                if words and found:
+                    places = [m.span() for m in WORD.finditer(text)]
+                    found = [(places[start][0], places[end - 1][1]) for start, end in found]
+                for start, end in found:
                     if start > at or not runs:
                         kept.append(text[at:start])
                         runs += 1
@@ -280,20 +317,21 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(),
                         F.col("text").cast("string").alias("text"))
-    return texts.join(repeated_spans(docs, length), ROW_KEY, "left").select(
+    repeated = repeated_word_spans(docs, words) if words else repeated_spans(docs, length)
+    return texts.join(repeated, ROW_KEY, "left").select(
         "doc_id", *ROW_KEY, "text", "spans").mapInArrow(
         run, f"doc_id long, {ROW_KEY[0]} long, {ROW_KEY[1]} long, "
              "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with all their columns and rows, repeated spans cut out of
     ``text``; characters cut in half go too.  n_chars, where present, follows."""
     @F.pandas_udf("string")
     def readable(kept):
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
-    cut = (remove_repeats(docs, length).where("n_removed > 0").dropDuplicates(ROW_KEY)
+    cut = (remove_repeats(docs, length, words).where("n_removed > 0").dropDuplicates(ROW_KEY)
            .select(*ROW_KEY, readable("kept").alias("__kept")))
     joined = docs.select("*", *row_key()).join(cut, ROW_KEY, "left")
     changed = joined.withColumn("text", F.coalesce("__kept", "text"))
