@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.byte_tokens import byte_letters
+from sluice.llm.common import slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEVER = 1 << 62  # the rank of a pair that does not merge
 LONG = 256       # bytes of a fragment that is merged on its own
-ROWS = 2000      # documents encoded at once, which bounds the memory of a task
+STEP = 1 << 22   # bytes of text encoded at once, which bounds the memory of a task
+KNOWN = 500_000  # chunks whose ids are kept for later texts
 # Characters that are their own normal form and have one lower-case letter in
 # every Unicode version; other texts go through the library's normalizer.
 SIMPLE = r"\A[\x{00}-\x{12F}\x{131}-\x{2FF}]*\z"
@@ -64,6 +66,7 @@ class ForcedBoundaryBpe:
         self.pair_keys = np.append(keys[order], NEVER)
         self.pair_ranks = np.append(order, NEVER)
         self.merged_ids = np.array([merged for _, merged in self.merges.values()], np.int64)
+        self.forget()
 
     def ranks(self, left, right):
         """The rank of each pair of ids, NEVER if they do not merge."""
@@ -170,6 +173,53 @@ class ForcedBoundaryBpe:
                 ids += self.encode_words([word.encode() for word in words])[0].tolist()
         return ids
 
+    def encode_chunks(self, chunks: list[str]):
+        """Id lists of all chunks known so far, and the place of each given one.
+        A chunk is text without spaces; it is encoded when it first occurs."""
+        import numpy as np
+        import pyarrow as pa
+
+        if len(self.known) > KNOWN or len(self.known_ids) > 8 * KNOWN:
+            self.forget()
+        fresh = [chunk for chunk in chunks if chunk not in self.known]
+        if fresh:
+            words, counts = self.split_chunks(fresh)
+            words = pa.array(words, pa.large_string()).dictionary_encode()
+            ids, sizes = self.encode_words(
+                words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+            by_word = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]),
+                                                    pa.array(ids.astype(np.uint32)))
+            upto = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
+            ends = upto[np.cumsum(counts)].astype(np.int64)
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+            self.known_ends = np.concatenate([self.known_ends, self.known_ends[-1] + ends])
+            self.known_ids = np.concatenate([
+                self.known_ids, by_word.take(words.indices).flatten().to_numpy()])
+        return (pa.LargeListArray.from_arrays(self.known_ends, pa.array(self.known_ids)),
+                np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks)))
+
+    def split_chunks(self, chunks: list[str]) -> tuple[list[str], list[int]]:
+        """The words of all chunks in a row, and their number for each chunk.
+
+        All chunks are split in one call.  Words leave out nothing but white space,
+        so their lengths tell where a chunk without any ends."""
+        import numpy as np
+
+        words = self.words("\n".join(chunks))
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        upto = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        if len(words) and upto[-1] == sizes.sum():
+            return words, np.diff(np.searchsorted(upto, np.cumsum(sizes), "right"), prepend=0)
+        found = [self.words(chunk) for chunk in chunks]
+        return [word for own in found for word in own], [len(own) for own in found]
+
+    def forget(self) -> None:
+        """Empties the store of known chunks."""
+        import numpy as np
+
+        self.known: dict[str, int] = {}
+        self.known_ends, self.known_ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+
     def encode(self, texts):
         """Ids of an Arrow string column, concatenated, and the end of each text."""
         import numpy as np
@@ -185,17 +235,11 @@ class ForcedBoundaryBpe:
         plain = pc.replace_substring(pc.utf8_lower(pc.if_else(simple, texts, empty)), "\n", " ")
         chunks = pc.split_pattern(plain, " ")
         coded = chunks.flatten().dictionary_encode()
-        found = [self.words(chunk) for chunk in coded.dictionary.to_pylist()]
-        words = pa.array((w for chunk in found for w in chunk), kind).dictionary_encode()
-        ids, sizes = self.encode_words(words.dictionary.cast(pa.large_binary()).to_pylist())
-        by_word = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]),
-                                                pa.array(ids.astype(np.uint32)))
-        upto = np.concatenate([[0], np.cumsum(sizes[words.indices.to_numpy()])])
-        bounds = upto[np.concatenate([[0], np.cumsum([len(chunk) for chunk in found])]).astype(int)]
-        lists = pa.LargeListArray.from_arrays(bounds, by_word.take(words.indices).flatten())
-        lengths = np.diff(bounds)
-        tokens = lists.take(coded.indices).flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy()])])[
+        lists, places = self.encode_chunks(
+            coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        places = places[coded.indices.to_numpy()]
+        tokens = lists.take(pa.array(places)).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy())[places])])[
             chunks.offsets.to_numpy()[1:]]
         other = np.flatnonzero(~simple.to_numpy(zero_copy_only=False)).tolist()
         if not other:
@@ -231,8 +275,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
         bpe = ForcedBoundaryBpe(tokenizer_json)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for part in slices(batch, 1, STEP):
                 ids, ends = bpe.encode(part.column(1))
                 flat, cuts = ids.astype("<u4").tobytes(), [0, *ends.tolist()]
                 yield pa.RecordBatch.from_arrays(

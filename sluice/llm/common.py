@@ -38,3 +38,15 @@ def text_bytes(column) -> list[bytes]:
     import pyarrow as pa
 
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+
+
+def slices(batch, column: int, most: int) -> list:
+    """``batch`` cut into slices whose texts in ``column`` hold about ``most``
+    bytes, so that long texts do not pile up in memory; a longer text is one slice."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    step = np.cumsum(sizes, dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
+    return [batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm import (bpe, chat, classifier, credentials, embeddings, packing, pages, quality,
                         repeats, simhash)
+from sluice.llm import token_files as token_store
+from sluice.session import fresh_dir
 from sluice.sources.tables import read_table
 
 
@@ -97,3 +99,13 @@ def chat_format(spark: SparkSession, root: str) -> DataFrame:
     the rendered text."""
     return chat.format_chats(read_table(spark, root, "conversations")).withColumn(
         "n_chars", F.length("text").cast("long")).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read back from the
+    compressed token files that all documents are written to."""
+    folder = fresh_dir(spark, "token-files")
+    token_store.write_token_files(read_table(spark, root, "documents"), folder,
+                                  tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_store.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
