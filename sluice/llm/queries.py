@@ -11,9 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (bpe, chat, classifier, credentials, embeddings, packing, pages, quality,
-                        repeats, simhash)
-from sluice.llm import token_files as token_store
+from sluice.llm import (bpe, chat, classifier, credentials, divergence, embeddings, packing, pages,
+                        quality, repeats, simhash, token_files)
 from sluice.session import fresh_dir
 from sluice.sources.tables import read_table
 
@@ -101,11 +100,17 @@ def chat_format(spark: SparkSession, root: str) -> DataFrame:
         "n_chars", F.length("text").cast("long")).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
-def token_files(spark: SparkSession, root: str) -> DataFrame:
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document's ids, as read back from the
     compressed token files that all documents are written to."""
     folder = fresh_dir(spark, "token-files")
-    token_store.write_token_files(read_table(spark, root, "documents"), folder,
+    token_files.write_token_files(read_table(spark, root, "documents"), folder,
                                   tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return token_store.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of all sources differs, language by language, and the
+    terms that each source favours."""
+    return divergence.audit_sources(read_table(spark, root, "documents"), min_docs=30, added=5, top=50)
