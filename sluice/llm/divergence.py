@@ -1,8 +1,8 @@
 """How far the word use of a corpus' sources differs.
 
 Texts are not split into terms document by document.  Their chunks between white
-space are counted first, each distinct chunk is split once, and its terms are joined
-back to the counts.
+space are counted first, each distinct chunk is split once, and its terms take its place
+in the counts.
 
 Counts of chunks bound how many documents hold a term: at least as many as hold its
 most common chunk, source by source, at most as many as all its chunks together.
@@ -22,9 +22,9 @@ from sluice.llm.common import stored, text_bytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Runs of letters; all characters beyond ASCII count as letters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# What becomes of each byte: terms are runs of ASCII letters, in lower case, and of all
+# characters beyond ASCII; line feeds stay, everything else is a space.
+LETTERS = bytes(b if b > 127 or b == 10 or chr(b).isalpha() else 32 for b in range(256)).lower()
 SCALE = 1_000_000_000  # shares are whole numbers of this part
 HELD = 500_000         # distinct chunks counted in a task before they are passed on
 BITS = 1 << 26         # of the filter for terms that are counted again
@@ -62,7 +62,31 @@ def _chunk_counts(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     found = docs.mapInArrow(run, "lang string, source string, chunk string, n long, docs long")
-    return found.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by chunk first: the tasks have merged what they can.
+    return found.repartition("chunk").groupBy("lang", "source", "chunk").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
+def _chunk_terms(chunks: DataFrame) -> DataFrame:
+    """Chunk counts with the chunk's terms in its place, one row each.  The counts of a
+    chunk follow each other, so that it is split once for all of them."""
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            coded = batch.column(2).dictionary_encode()
+            joined = b"\n".join(text_bytes(coded.dictionary))
+            terms = [chunk.split() for chunk in joined.translate(LETTERS).split(b"\n")]
+            lists = pa.array(terms, pa.list_(pa.binary())).take(coded.indices)
+            rows = pc.list_parent_indices(lists)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), lists.flatten().cast(pa.string()),
+                 batch.column(3).take(rows), batch.column(4).take(rows)],
+                names=["lang", "source", "term", "n", "docs"])
+
+    return chunks.sortWithinPartitions("chunk").mapInArrow(
+        run, "lang string, source string, term string, n long, docs long")
 
 
 def _bit(lang, term) -> Column:
@@ -94,13 +118,11 @@ def _count_again(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()),
                      pa.array(list(counts.values()), pa.int64())], names=["lang", "term", "docs"])
 
-        # Bytes that no term holds become spaces, A-Z become lower case.
-        letters = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
         filled, held = wanted.value, {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(2))):
                 start = crc32(lang.encode() + b"\0")
-                own = [(term, crc32(term, start) % BITS) for term in set(text.translate(letters).split())]
+                own = [(term, crc32(term, start) % BITS) for term in set(text.translate(LETTERS).split())]
                 held.setdefault(lang, Counter()).update(
                     [term for term, bit in own if filled[bit >> 3] >> (bit & 7) & 1])
             if sum(map(len, held.values())) > HELD:
@@ -115,13 +137,8 @@ def _count_again(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, source, term, n``: occurrences of every term that at least ``min_docs``
     documents of its language hold.  ``docs`` has lang, source and text."""
-    chunks = stored(_chunk_counts(docs), "chunks")
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(
-        F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    counts = stored(chunks.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n"),
-        F.max("docs").alias("least"), F.sum("docs").alias("most")), "term-counts")
+    counts = stored(_chunk_terms(_chunk_counts(docs)).groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most")), "term-counts")
     bounds = stored(counts.groupBy("lang", "term").agg(
         F.sum("least").alias("least"), F.sum("most").alias("most")).where(F.col("most") >= min_docs), "term-bounds")
     open_terms = bounds.where(F.col("least") < min_docs).select("lang", "term")
