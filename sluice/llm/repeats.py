@@ -19,6 +19,9 @@ and in the end a key is a whole window.
 
 Passages can also be measured in words.  Each word then stands as a code of fixed
 length, so that a number of words is a number of bytes.
+
+The texts are dealt out by row once and kept in buckets.  All joins that need them
+read the same buckets, so that they never move again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from __future__ import annotations
 import math
 import re
 import sys
+import uuid
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -33,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.common import ROW_KEY, row_key, stored, text_bytes
+from sluice.session import fresh_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,6 +47,8 @@ BLOCK = 1 << 18   # bytes fingerprinted at once
 CHUNK = 1 << 19   # bytes of regions that are merged together, if keys allow
 HOT = 4096        # different regions of one key that a task merges at most
 CODE = 5          # bytes that stand for a word
+KNOWN = 300_000   # words whose codes a task keeps at most
+BROADCAST = 100_000  # rows of a table sent to all executors at most
 # Characters from U+3000 to U+DFFF, whose scripts mostly set no spaces, are words.
 WORD = re.compile(rb"[\xe3-\xed][\x80-\xbf]{2}|[^\s\xe3-\xed]+")
 REGION = f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, start int, windows int, key long, region long"
@@ -72,6 +79,24 @@ class Fingerprints:
         return found ^ found >> np.uint64(32)
 
 
+class WordCodes:
+    """Puts the code of each word in its place and leaves out all white space."""
+
+    def __init__(self):
+        self.known: dict[bytes, bytes] = {}
+
+    def of(self, text: bytes) -> bytes:
+        from xxhash import xxh3_64_digest
+
+        own = WORD.findall(text)
+        if len(self.known) > KNOWN:
+            self.known.clear()
+        for word in set(own):
+            if word not in self.known:
+                self.known[word] = xxh3_64_digest(word)[:CODE]
+        return b"".join(map(self.known.__getitem__, own))
+
+
 def cut_regions(text: bytes, length: int, gram: int, prints: Fingerprints) -> list[tuple[int, int, int]]:
     """Regions of a text: start, number of windows, and key, the smallest
     fingerprint among the substrings of ``gram`` bytes."""
@@ -96,16 +121,18 @@ def cut_regions(text: bytes, length: int, gram: int, prints: Fingerprints) -> li
     return regions
 
 
-def _all_regions(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Every region of every text, with a hash of its bytes."""
+def _all_regions(texts: DataFrame, length: int, gram: int, coded: bool) -> DataFrame:
+    """Every region of every text, with a hash of its bytes.  With ``coded``, here and
+    below, the text is what the codes of its words make."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from xxhash import xxh3_64_intdigest
 
-        prints = Fingerprints(BLOCK + length)
+        prints, codes = Fingerprints(BLOCK + length), WordCodes()
         for batch in batches:
             ids, out = [c.to_pylist() for c in batch.columns[:2]], []
             for row, text in enumerate(text_bytes(batch.column(2))):
+                text = codes.of(text) if coded else text
                 out += [(ids[0][row], ids[1][row], start, n, key,
                          xxh3_64_intdigest(text[start:start + n - 1 + length]) - (1 << 63))
                         for start, n, key in cut_regions(text, length, gram, prints)]
@@ -190,14 +217,16 @@ def _merge_regions(length: int):
     return run
 
 
-def _region_texts(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _region_texts(texts: DataFrame, wanted: DataFrame, length: int, coded: bool) -> DataFrame:
     """The bytes of the wanted regions."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        codes = WordCodes()
         for batch in batches:
             out = []
             for text, regions in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist()):
+                text = codes.of(text) if coded else text
                 out += [(r["key"], r["region"], r["windows"],
                          text[r["start"]:r["start"] + r["windows"] - 1 + length]) for r in regions]
             if out:
@@ -210,44 +239,36 @@ def _region_texts(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
     return texts.join(by_row, ROW_KEY).select("text", "regions").mapInArrow(run, "key long, region long, windows int, text binary")
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Byte spans of ``docs`` (doc_id, text) covered by a string of ``length``
-    bytes that starts anywhere else too, in the same document or another.
-
-    Returns the row key and spans, an array of (start, end), possibly
-    overlapping; documents without any do not appear.  ``length`` must be over
-    GRAM.
-    """
-    return _spans(docs.select(*row_key(), F.col("text").cast("string").alias("text")), length, GRAM)
-
-
-def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
-    """Like ``repeated_spans`` for passages of ``words`` words, whatever space is
-    between them; the spans count words."""
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        from xxhash import xxh3_64_digest
-
-        for batch in batches:
-            codes: dict[bytes, bytes] = {}
-            out = []
-            for text in text_bytes(batch.column(2)):
-                own = WORD.findall(text)
-                codes.update((word, xxh3_64_digest(word)[:CODE]) for word in set(own) - codes.keys())
-                out.append(b"".join(map(codes.__getitem__, own)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())],
-                                             names=[*ROW_KEY, "text"])
-
-    coded = docs.select(*row_key(), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, text binary")
+def in_buckets(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key, written as a table in buckets of the row key; joins
+    on it need not move the texts.  The session's catalog keeps the table's name."""
+    spark = docs.sparkSession
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    name = f"texts_{uuid.uuid4().hex}"
+    (docs.withColumn("text", F.col("text").cast("string")).select("*", *row_key())
+     .repartition(buckets, *ROW_KEY).write.bucketBy(buckets, *ROW_KEY)
+     .option("path", fresh_dir(spark, "texts")).option("compression", "zstd").saveAsTable(name))
+    return spark.table(name)
+
+
+def repeated_spans(texts: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
+    """Spans of ``texts`` (``in_buckets``) covered by a string of ``length`` bytes that
+    starts anywhere else too, in the same document or another.
+
+    Returns the row key and spans, an array of (start, end), possibly overlapping;
+    documents without any do not appear.  ``length`` must be over GRAM.  With
+    ``words``, passages of so many words count, whatever space is between them, and the
+    spans count words."""
+    if not words:
+        return _spans(texts, length, GRAM)
     # The next word's code may start alike by chance: only whole codes count.
-    return _spans(coded, words * CODE, GRAM).withColumn("spans", F.transform("spans", lambda x: F.struct(
+    return _spans(texts, words * CODE, GRAM, coded=True).withColumn("spans", F.transform("spans", lambda x: F.struct(
         F.ceil(x["start"] / CODE).cast("int").alias("start"), F.floor(x["end"] / CODE).cast("int").alias("end"))))
 
 
-def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
+def _spans(source: DataFrame, length: int, gram: int, coded: bool = False) -> DataFrame:
     """The spans of ``source`` (row key, text), with windows filed by ``gram``."""
-    regions = stored(_all_regions(source, length, gram), "regions")
+    regions = stored(_all_regions(source, length, gram, coded), "regions")
     # Written out, so that the join can split a key that very many regions have.
     shared = stored(regions.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"),
                     "shared-keys")
@@ -258,12 +279,15 @@ def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
     # Only keys with a region that occurs once need a look at the text.
     open_keys = distinct.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where(
         "least = 1 and kinds > 1").select("key", "kinds")
-    texts = _region_texts(source, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length)
+    texts = _region_texts(source, distinct.join(open_keys.where(F.col("kinds") <= HOT), "key"), length, coded)
     merged = (texts.repartition("key").sortWithinPartitions("key")
               .mapInArrow(_merge_regions(length), "key long, region long, runs array<int>"))
     hot = stored(open_keys.where(F.col("kinds") > HOT), "hot-keys")
-    if not hot.isEmpty():
-        wide = stored(_region_texts(source, distinct.join(hot, "key"), length).select(
+    hot_keys = hot.count()
+    if hot_keys:
+        if hot_keys <= BROADCAST:
+            hot = F.broadcast(hot)
+        wide = stored(_region_texts(source, distinct.join(hot, "key"), length, coded).select(
             F.col("key").alias(ROW_KEY[0]), F.col("region").alias(ROW_KEY[1]), "text"), "hot-regions")
         again = _spans(wide, length, length + 1 - max(1, (length + 1 - gram) // 7))
         merged = merged.unionByName(again.select(
@@ -281,61 +305,56 @@ def _spans(source: DataFrame, length: int, gram: int) -> DataFrame:
         F.flatten(F.collect_list("spans")).alias("spans"))
 
 
+def _without_spans(kind: str, words: bool):
+    """What is left of text without __spans, which count bytes or ``words``; ``kind`` is
+    binary, or string without the characters that were cut in half."""
+    @F.pandas_udf(f"n_bytes long, n_removed long, n_spans long, kept {kind}")
+    def cut(texts, spans):
+        import pandas as pd
+
+        out = []
+        for text, found in zip(texts, spans):
+            text, kept, at, runs = text or b"", [], 0, 0
+            cuts = sorted((s["start"], s["end"]) for s in found) if found is not None else []
+            if words and cuts:
+                places = [m.span() for m in WORD.finditer(text)]
+                cuts = [(places[start][0], places[end - 1][1]) for start, end in cuts]
+            for start, end in cuts:
+                if start > at or not runs:
+                    kept.append(text[at:start])
+                    runs += 1
+                at = max(at, end)
+            rest = b"".join([*kept, text[at:]])
+            out.append((len(text), len(text) - len(rest), runs,
+                        rest if kind == "binary" else rest.decode("utf-8", "ignore")))
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    return cut(F.col("text").cast("binary"), F.col("__spans"))
+
+
+def _cut(texts: DataFrame, length: int, words: int | None, kind: str) -> DataFrame:
+    """``texts`` (``in_buckets``) with __cut, what is left of each text."""
+    spans = repeated_spans(texts, length, words).withColumnRenamed("spans", "__spans")
+    return texts.join(spans, ROW_KEY, "left").withColumn("__cut", _without_spans(kind, bool(words)))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """Cut all repeated spans out of every whole text of ``docs`` (doc_id, text;
     more columns are ignored).
 
-    Returns one row per row of ``docs``: doc_id, the row key, n_bytes,
-    n_removed, n_spans (maximal removed runs) and kept, the remaining bytes.
-    Repeats are judged on the texts as given, so every copy goes.  A null text
-    is empty.  With ``words``, passages of so many words count, not ``length``.
-    """
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            out = []
-            for text, spans in zip(text_bytes(batch.column(3)), batch.column(4).to_pylist()):
-                kept, at, runs = [], 0, 0
-                found = sorted((s["start"], s["end"]) for s in spans or [])
-                if words and found:
-                    places = [m.span() for m in WORD.finditer(text)]
-                    found = [(places[start][0], places[end - 1][1]) for start, end in found]
-                for start, end in found:
-                    if start > at or not runs:
-                        kept.append(text[at:start])
-                        runs += 1
-                    at = max(at, end)
-                kept.append(text[at:])
-                rest = b"".join(kept)
-                out.append((len(text), len(text) - len(rest), runs, rest))
-            if out:
-                columns = [pa.array(c) for c in zip(*out)]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:3], *columns],
-                    names=["doc_id", *ROW_KEY, "n_bytes", "n_removed", "n_spans", "kept"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(),
-                        F.col("text").cast("string").alias("text"))
-    repeated = repeated_word_spans(docs, words) if words else repeated_spans(docs, length)
-    return texts.join(repeated, ROW_KEY, "left").select(
-        "doc_id", *ROW_KEY, "text", "spans").mapInArrow(
-        run, f"doc_id long, {ROW_KEY[0]} long, {ROW_KEY[1]} long, "
-             "n_bytes long, n_removed long, n_spans long, kept binary")
+    Returns one row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal
+    removed runs) and kept, the remaining bytes.  Repeats are judged on the texts as
+    given, so every copy goes.  A null text is empty.  With ``words``, passages of so
+    many words count, not ``length``."""
+    texts = in_buckets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return _cut(texts, length, words, "binary").select("doc_id", "__cut.*")
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with all their columns and rows, repeated spans cut out of
     ``text``; characters cut in half go too.  n_chars, where present, follows."""
-    @F.pandas_udf("string")
-    def readable(kept):
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    cut = (remove_repeats(docs, length, words).where("n_removed > 0").dropDuplicates(ROW_KEY)
-           .select(*ROW_KEY, readable("kept").alias("__kept")))
-    joined = docs.select("*", *row_key()).join(cut, ROW_KEY, "left")
-    changed = joined.withColumn("text", F.coalesce("__kept", "text"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(
-            F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept")))
-    return changed.select(*docs.columns)
+    cut, changed = _cut(in_buckets(docs), length, words, "string"), F.col("__cut.n_removed") > 0
+    new = {"text": F.when(changed, F.col("__cut.kept")).otherwise(F.col("text")),
+           "n_chars": F.when(changed, F.length("__cut.kept")).otherwise(F.col("n_chars"))
+           if "n_chars" in docs.columns else None}
+    return cut.select(*(new[c].alias(c) if c in new else f"`{c}`" for c in docs.columns))
