@@ -5,7 +5,7 @@
     python -m sluice dedupe PUBLISHED FILE...
     python -m sluice sweep-dir FOLDER PUBLISHED
     python -m sluice word-count OUT SOURCE...
-    python -m sluice watch STAGING PUBLISHED CHECKPOINT [--archive DIR] [--once]
+    python -m sluice watch STAGING PUBLISHED JOURNAL [--archive DIR] [--once]
     python -m sluice ingest OUT CHECKPOINT (--brokers HOST:PORT | --archive-topic DIR) [--once]
 """
 
@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     wa = sub.add_parser("watch", help="clean files as they arrive in a staging folder")
     wa.add_argument("staging")
     wa.add_argument("published")
-    wa.add_argument("checkpoint")
+    wa.add_argument("journal")
     wa.add_argument("--archive")
     wa.add_argument("--once", action="store_true", help="process what is there, then stop")
     i = sub.add_parser("ingest", help="run the notification-driven ingestion stream")
@@ -70,10 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         from sluice.plans.files import word_count_to_text
         print(f"{word_count_to_text(spark, args.sources, args.out).count()} words")
     elif args.command == "watch":
-        from sluice.plans.ingest import SWEEP_TRIGGER, watch_staging
-        trigger = {"availableNow": True} if args.once else SWEEP_TRIGGER
-        watch_staging(spark, args.staging, args.published, args.checkpoint,
-                      archive_dir=args.archive, trigger=trigger).awaitTermination()
+        from sluice.plans.sweeps import watch_staging
+        watch_staging(spark, args.staging, args.published, args.journal, args.archive,
+                      stop=lambda: args.once)
     elif args.command == "ingest":
         from sluice.plans.ingest import stream_ingest
         from sluice.sources.topics import read_topic_stream

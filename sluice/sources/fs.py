@@ -63,14 +63,16 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return out
 
 
-def list_paths(spark: SparkSession, path: str) -> list[str] | None:
-    """Paths directly inside a folder, or the path itself if it is a file, in
-    one listing call; None when nothing is there."""
+def list_files(spark: SparkSession, path: str) -> tuple[list[str], bool] | None:
+    """The regular files directly inside a folder and whether it holds folders too;
+    for a file, the file itself.  None when nothing is there."""
     fs, hpath = _hadoop(spark, path)
     if not fs.exists(hpath):
         return None
-    file_util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
-    return _joined(spark, file_util.stat2Paths(fs.listStatus(hpath)))
+    found = fs.listStatus(hpath)
+    paths = _joined(spark, spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    files = [p for p, entry in zip(paths, found) if not entry.isDirectory()]
+    return files, len(files) < len(paths)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

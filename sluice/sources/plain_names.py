@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import base_name
@@ -18,9 +18,11 @@ from sluice.plans.copy import USABLE, copy_manifest
 from sluice.session import fresh_dir
 from sluice.sources import fs
 
-ODD_NAME = re.compile(r"^[_.]|\.(?!gz$)[gG][zZ]$")
+ODD_NAME = re.compile(r"^[_.]|\._COPYING_$|\.(?!gz$)[gG][zZ]$")
 # Copies are named so that they can be told from any other file.
 COPY_NAME = "sluice-copy-"
+# Names of copies sent to all executors at most.
+MAX_BROADCAST_NAMES = 200_000
 
 
 def shown_path(path: str) -> str:
@@ -28,46 +30,47 @@ def shown_path(path: str) -> str:
     return re.sub(r"^file:/(?!/)", "file:///", path)
 
 
-def readable_paths(spark: SparkSession, paths: list[str]) -> tuple[list[str], dict[str, str]]:
-    """Paths for the text reader, and the file that each copy stands for.
+def readable_paths(spark: SparkSession, paths: list[str], recursive: bool = False) -> tuple[list[str], dict[str, str]]:
+    """Paths for the text reader, and the file that each copy among them stands for.
 
-    Folders are read without their sub-folders.  Paths that do not exist are
-    left as they are, so patterns keep working and missing files still fail.
-    """
+    Of a folder only its regular files count, whatever folders are beside them; with
+    ``recursive`` folders are left to the reader.  Patterns stand for what they match.
+    A path that does not exist is left as it is, so that reading it fails."""
     plain, odd = [], []
     for path in paths:
-        inside = fs.list_paths(spark, path)
-        if inside is None:
-            plain.append(path)
-            continue
-        own = [p for p in inside if ODD_NAME.search(p.rsplit("/", 1)[-1])]
-        is_file = len(inside) == 1 and inside[0] == fs.qualify(spark, path)
-        odd += [p for p in own if is_file or not fs.status(spark, p).is_dir]
-        if not (is_file and own):
-            plain.append(fs.glob_escape(path))
-    if not odd:
+        found = [(path, fs.list_files(spark, path))]
+        if found[0][1] is None:
+            found = [(p, fs.list_files(spark, p)) for p in fs.glob_paths(spark, path)]
+            if not found:
+                plain.append(path)
+        for own, (files, folders) in found:
+            strange = [f for f in files if ODD_NAME.search(f.rsplit("/", 1)[-1])]
+            if recursive or not (strange or folders):
+                plain.append(fs.glob_escape(own))
+            else:
+                plain += map(fs.glob_escape, set(files).difference(strange))
+                odd += strange
+    if not odd and plain:
         return plain, {}
     folder = fresh_dir(spark, "plain-names")
+    fs.mkdirs(spark, folder)
     names = {f"{COPY_NAME}{i}{'.gz' if p.lower().endswith('.gz') else '.txt'}": p
              for i, p in enumerate(odd)}
-    pairs = spark.createDataFrame([(p, f"{folder}/{name}") for name, p in names.items()],
-                                  "_src string, _dst string")
-    failed = [r["_src"] for r in copy_manifest(pairs).collect() if r["code"] != USABLE]
-    if failed:
-        raise OSError(f"{len(failed)} files could not be read, the first is {failed[0]}")
+    if odd:
+        pairs = spark.createDataFrame([(p, f"{folder}/{name}") for name, p in names.items()],
+                                      "_src string, _dst string")
+        failed = [r["_src"] for r in copy_manifest(pairs).collect() if r["code"] != USABLE]
+        if failed:
+            raise OSError(f"{len(failed)} files could not be read, the first is {failed[0]}")
     return [*plain, folder], {name: shown_path(p) for name, p in names.items()}
 
 
-def wanted(path: Column) -> Column:
-    """False for rows of a compressed file that was read as plain text; its
-    lines come from its copy."""
-    return ~path.rlike(r"\.(?!gz$)[gG][zZ]$")
-
-
 def restore_paths(lines: DataFrame, originals: dict[str, str]) -> DataFrame:
     """Replace the ``path`` of copies by that of the files they stand for."""
     if not originals:
         return lines
     names = lines.sparkSession.createDataFrame(list(originals.items()), "_copy string, _file string")
+    if len(originals) <= MAX_BROADCAST_NAMES:
+        names = F.broadcast(names)
     return (lines.join(names, base_name(F.col("path")) == F.col("_copy"), "left")
             .withColumn("path", F.coalesce("_file", "path")).drop("_copy", "_file"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_cr
 from sluice.sources import fs
-from sluice.sources.plain_names import readable_paths, restore_paths, wanted
+from sluice.sources.plain_names import readable_paths, restore_paths
 
 
 def decoded_file_path() -> Column:
@@ -24,25 +24,28 @@ def decoded_file_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def open_text(spark: SparkSession, paths, recursive: bool = False) -> tuple[DataFrame, dict[str, str]]:
+def open_text(spark: SparkSession, paths, recursive: bool = False,
+              any_end: bool = False) -> tuple[DataFrame, dict[str, str]]:
     """The raw scan of exactly the named files and folders, and the file that
-    each copy in it stands for (see ``plain_names``)."""
-    paths, originals = readable_paths(spark, [paths] if isinstance(paths, str) else list(paths))
-    reader = spark.read.option("lineSep", "\n")
+    each copy in it stands for (see ``plain_names``).  Lines end at ``\\n``, with
+    ``any_end`` also at ``\\r\\n`` and at a lone ``\\r``."""
+    paths, originals = readable_paths(spark, [paths] if isinstance(paths, str) else list(paths), recursive)
+    reader = spark.read if any_end else spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(paths).where(wanted(F.col("_metadata.file_path"))), originals
+    return reader.text(paths), originals
 
 
 def scan_lines(spark: SparkSession, paths, *, recursive: bool = False,
-               keep_cr: bool = False) -> DataFrame:
+               keep_cr: bool = False, any_end: bool = False) -> DataFrame:
     """Lines of text files: ``path string, pos long, line string``.
 
-    Lines end at ``\\n``; one trailing ``\\r`` is removed unless ``keep_cr``.
+    Lines end at ``\\n``; one trailing ``\\r`` is removed unless ``keep_cr``.  With
+    ``any_end`` they end at ``\\r\\n`` and at a lone ``\\r`` too.
     ``pos`` is the 0-based position of the line in its file and does not
     depend on how the files are split for reading.
     """
-    scan, originals = open_text(spark, paths, recursive)
+    scan, originals = open_text(spark, paths, recursive, any_end)
     raw = scan.select(decoded_file_path().alias("path"),
                       F.col("_metadata.file_block_start").alias("_block"), "value")
     return restore_paths(lines_with_positions(raw, keep_cr, chunk_bound(scan)), originals)

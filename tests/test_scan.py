@@ -141,7 +141,8 @@ def test_failures_leave_sources_in_place(spark, staging):
     out = fresh_dir(spark, "taken")
     clean_staged_files(spark, os.path.join(staging, "plain.csv"), out)
     archive = fresh_dir(spark, "archive")
-    clean_staged_files(spark, os.path.join(staging, "plain.csv"), out, archive_dir=archive)
+    with pytest.raises(RuntimeError):
+        clean_staged_files(spark, os.path.join(staging, "plain.csv"), out, archive_dir=archive)
     assert os.path.exists(os.path.join(staging, "plain.csv"))
     clean_staged_files(spark, os.path.join(staging, "crlf.csv"), out, archive_dir=archive)
     assert not os.path.exists(os.path.join(staging, "crlf.csv"))
