@@ -1,80 +1,96 @@
 """SequenceFile export of lines keyed by their starting byte offset.
 
 There is no DataFrame writer for SequenceFiles, and Python-side pairs turn
-small integers into 32-bit writables, so the pairs stay in the JVM: each
-file is read with Hadoop's text input format, whose keys are the exact byte
-offsets of the lines (split at ``\\n`` only), the per-file RDDs are unioned
-into one RDD, and that RDD is saved once through the current and once
-through the older Hadoop output API.  Part ``i`` of an output holds the
-i-th input split, so each source file owns a known range of parts, which is
-how the read-back restores the file of every record.
+small integers into 32-bit writables, so the pairs stay in the JVM.  All files
+are read as one RDD with Hadoop's text input format, whose keys are the exact
+byte offsets of the lines, also where a split cuts a line or its end, and that
+RDD is saved once through the current and once through the older Hadoop output
+API.  Part ``i`` of an output holds the i-th input split, so each source file
+owns a known range of parts, which is how the read-back restores the file of
+every record.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_cr
+from sluice.sources import fs
+from sluice.sources.plain_names import ODD_NAME, plain_copies
 
 _LONG = "org.apache.hadoop.io.LongWritable"
 _TEXT = "org.apache.hadoop.io.Text"
+_SEQUENCE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+# Characters that a list of Hadoop input paths gives a meaning, and suffixes of names
+# that it takes for compressed.
+_PATTERN = re.compile(r"[,{}\[\]*?\\]")
+_CODEC = re.compile(r"\.(gz|bz2|deflate|lz4|snappy|zst)$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class Export:
     new_api_dir: str
     old_api_dir: str
-    parts: list[tuple[str, int, int]]   # (source file, first part, part count)
+    sources: list[str]   # the source file of each part
 
 
 def _cls(jvm, name: str):
     return jvm.java.lang.Class.forName(name)
 
 
-def export_offset_lines(spark: SparkSession, files: list[str], new_api_dir: str,
-                        old_api_dir: str) -> Export:
+def export_offset_lines(spark: SparkSession, files: list[str], new_api_dir: str, old_api_dir: str, *,
+                        any_end: bool = False, compressed: bool = True,
+                        split_bytes: int | None = None) -> Export:
     """Write ``(LongWritable offset, Text line)`` for every line of
-    ``files`` to two SequenceFile outputs."""
+    ``files`` to two SequenceFile outputs.
+
+    Lines end at ``\\n``, with ``any_end`` also at ``\\r\\n`` and at a lone ``\\r``.
+    Files are decompressed by their suffix unless ``compressed`` is false.
+    ``split_bytes`` limits the size of a split."""
     sc = spark.sparkContext
     jvm = sc._jvm
     conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
-    conf.set("textinputformat.record.delimiter", "\n")
-    text_input = _cls(jvm, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat")
-    rdds, parts, start = [], [], 0
-    for f in files:
-        r = sc._jsc.newAPIHadoopFile(f, text_input, _cls(jvm, _LONG), _cls(jvm, _TEXT), conf)
-        n = r.getNumPartitions()
-        rdds.append(r)
-        parts.append((f, start, n))
-        start += n
-    arr = sc._gateway.new_array(jvm.org.apache.spark.api.java.JavaPairRDD, len(rdds))
-    for i, r in enumerate(rdds):
-        arr[i] = r
-    union = sc._jsc.union(arr)
-    union.saveAsNewAPIHadoopFile(
-        new_api_dir, _cls(jvm, _LONG), _cls(jvm, _TEXT),
-        _cls(jvm, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"), conf)
-    union.saveAsHadoopFile(
-        old_api_dir, _cls(jvm, _LONG), _cls(jvm, _TEXT),
-        _cls(jvm, "org.apache.hadoop.mapred.SequenceFileOutputFormat"))
-    return Export(new_api_dir, old_api_dir, parts)
+    if not any_end:
+        conf.set("textinputformat.record.delimiter", "\n")
+    if split_bytes:
+        conf.set("mapreduce.input.fileinputformat.split.maxsize", str(split_bytes))
+    odd = [f for f in files if ODD_NAME.search(f.rsplit("/", 1)[-1]) or _PATTERN.search(f)
+           or not compressed and _CODEC.search(f)]
+    folder, copies = plain_copies(spark, odd, compressed) if odd else ("", {})
+    read = [*set(files).difference(odd), *(f"{folder}/{name}" for name in copies)]
+    given = {fs.path_part(f): f for f in files}
+    sources = []
+    if read:
+        lines = sc._jsc.newAPIHadoopFile(
+            ",".join(read), _cls(jvm, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"),
+            _cls(jvm, _LONG), _cls(jvm, _TEXT), conf)
+        for part in lines.rdd().partitions():
+            path = fs.path_part(str(part.serializableHadoopSplit().value().getPath().toString()))
+            sources.append(copies.get(path.rsplit("/", 1)[-1]) or given[path])
+        lines.saveAsNewAPIHadoopFile(
+            new_api_dir, _cls(jvm, _LONG), _cls(jvm, _TEXT),
+            _cls(jvm, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"), conf)
+        lines.saveAsHadoopFile(
+            old_api_dir, _cls(jvm, _LONG), _cls(jvm, _TEXT),
+            _cls(jvm, "org.apache.hadoop.mapred.SequenceFileOutputFormat"))
+    return Export(new_api_dir, old_api_dir, sources)
 
 
 def read_back(spark: SparkSession, export: Export, old_api: bool = False) -> DataFrame:
     """``path, offset, line`` read from one of the two outputs, with one
     trailing carriage return removed from the text."""
-    sc = spark.sparkContext
+    schema, sources = "path string, offset long, line string", export.sources
+    if not sources:
+        return spark.createDataFrame([], schema)
     folder = export.old_api_dir if old_api else export.new_api_dir
     pattern = "part-{:05d}" if old_api else "part-r-{:05d}"
-    rdds = []
-    for path, first, count in export.parts:
-        names = ",".join(f"{folder}/{pattern.format(i)}" for i in range(first, first + count))
-        rdds.append(sc.sequenceFile(names, _LONG, _TEXT)
-                    .map(lambda kv, p=path: (p, int(kv[0]), kv[1])))
-    if not rdds:
-        return spark.createDataFrame([], "path string, offset long, line string")
-    df = spark.createDataFrame(sc.union(rdds), "path string, offset long, line string")
-    return df.select("path", "offset", strip_cr(F.col("line")).alias("line"))
+    # Parts are read whole and in the given order, so a partition's number is its part's.
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        ",".join(f"{folder}/{pattern.format(i)}" for i in range(len(sources))), _SEQUENCE_INPUT, _LONG, _TEXT,
+        conf={"mapreduce.input.fileinputformat.split.minsize": str(1 << 60)})
+    named = spark.sparkContext.broadcast(sources)
+    rows = pairs.mapPartitionsWithIndex(lambda i, part: ((named.value[i], int(k), v) for k, v in part))
+    return spark.createDataFrame(rows, schema).withColumn("line", strip_cr("line"))

@@ -62,11 +62,6 @@ def _part_order(path: str) -> tuple:
     return (int(m.group(1)) if m else -1, name)
 
 
-def _path_part(path: str) -> str:
-    """A path without scheme and authority, for comparing spellings."""
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
-
-
 def _partition_value(dir_name: str) -> str | None:
     """Value of a ``key=value`` partition folder name as Spark wrote it."""
     value = dir_name.split("=", 1)[1]
@@ -114,11 +109,11 @@ def publish_single_files(spark: SparkSession, df: DataFrame, target_dir: str, *,
     parents = {f"{target_dir}/{n}".rsplit("/", 1)[0] for n in names}
     present = set()
     for parent in parents:
-        present.update(_path_part(p) for p in fs.glob_paths(spark, f"{fs.glob_escape(parent)}/*"))
+        present.update(fs.path_part(p) for p in fs.glob_paths(spark, f"{fs.glob_escape(parent)}/*"))
     made = {target_dir}
 
     def exists(name: str) -> bool:
-        return _path_part(f"{target_dir}/{name}") in present
+        return fs.path_part(f"{target_dir}/{name}") in present
 
     def make_parent(target: str) -> None:
         parent = target.rsplit("/", 1)[0]

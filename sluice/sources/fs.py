@@ -51,6 +51,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString())
 
 
+def path_part(path: str) -> str:
+    """A path without scheme and authority, for comparing spellings."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     """Entries directly inside ``path``, without recursion and without
     hiding names that start with ``_`` or ``.``."""

@@ -30,6 +30,22 @@ def shown_path(path: str) -> str:
     return re.sub(r"^file:/(?!/)", "file:///", path)
 
 
+def plain_copies(spark: SparkSession, files: list[str], compressed: bool = True) -> tuple[str, dict[str, str]]:
+    """Copy files under plain names; returns the copies' folder and the file behind
+    each name.  Unless ``compressed``, names ending in .gz hold plain text too."""
+    folder = fresh_dir(spark, "plain-names")
+    fs.mkdirs(spark, folder)
+    names = {f"{COPY_NAME}{i}{'.gz' if compressed and p.lower().endswith('.gz') else '.txt'}": p
+             for i, p in enumerate(files)}
+    if names:
+        pairs = spark.createDataFrame([(p, f"{folder}/{name}") for name, p in names.items()],
+                                      "_src string, _dst string")
+        failed = [r["_src"] for r in copy_manifest(pairs).collect() if r["code"] != USABLE]
+        if failed:
+            raise OSError(f"{len(failed)} files could not be read, the first is {failed[0]}")
+    return folder, names
+
+
 def readable_paths(spark: SparkSession, paths: list[str], recursive: bool = False) -> tuple[list[str], dict[str, str]]:
     """Paths for the text reader, and the file that each copy among them stands for.
 
@@ -52,17 +68,8 @@ def readable_paths(spark: SparkSession, paths: list[str], recursive: bool = Fals
                 odd += strange
     if not odd and plain:
         return plain, {}
-    folder = fresh_dir(spark, "plain-names")
-    fs.mkdirs(spark, folder)
-    names = {f"{COPY_NAME}{i}{'.gz' if p.lower().endswith('.gz') else '.txt'}": p
-             for i, p in enumerate(odd)}
-    if odd:
-        pairs = spark.createDataFrame([(p, f"{folder}/{name}") for name, p in names.items()],
-                                      "_src string, _dst string")
-        failed = [r["_src"] for r in copy_manifest(pairs).collect() if r["code"] != USABLE]
-        if failed:
-            raise OSError(f"{len(failed)} files could not be read, the first is {failed[0]}")
-    return [*plain, folder], {name: shown_path(p) for name, p in names.items()}
+    folder, copies = plain_copies(spark, odd)
+    return [*plain, folder], {name: shown_path(p) for name, p in copies.items()}
 
 
 def restore_paths(lines: DataFrame, originals: dict[str, str]) -> DataFrame:
