@@ -48,12 +48,12 @@ def rejected_notifications(records: DataFrame, *, legacy: bool = False) -> DataF
     return _decoded(records, legacy).where(~F.col("_d.ok")).select(*RECORD_KEY, "payload")
 
 
-def split_decoded(records: DataFrame, *, legacy: bool = False):
-    """Accepted rows and rejects from one decode of the payloads; cache the
-    input when both outputs are written."""
+def split_decoded(records: DataFrame, *, legacy: bool = False, keep: tuple[str, ...] = ()):
+    """Accepted rows, with the columns to ``keep`` of their records, and rejects from
+    one decode of the payloads; cache the input when both outputs are written."""
     fields = N.LEGACY_FIELDS if legacy else N.NOTICE_FIELDS
     d = _decoded(records, legacy)
-    good = d.where(F.col("_d.ok")).select(*RECORD_KEY, *[F.col(f"_d.{f}").alias(f) for f in fields])
+    good = d.where(F.col("_d.ok")).select(*RECORD_KEY, *keep, *[F.col(f"_d.{f}").alias(f) for f in fields])
     bad = d.where(~F.col("_d.ok")).select(*RECORD_KEY, "payload")
     return good, bad
 

@@ -148,13 +148,16 @@ def resolve(col, mirror_root: str | None):
 def copy_files(pairs: DataFrame, mirror_root: str | None = None) -> DataFrame:
     """``file_name, destination, code`` for distinct pairs, after copying.
 
-    Sources are probed in parallel; per destination only one usable source
-    (the greatest name) is copied, so a destination named by many notices
-    is written once and never becomes one long task.  Pairs with an
-    unusable source keep its code; the other usable pairs of a destination
-    share the code of its copy (0, or -3 when it could not be written)."""
-    distinct = pairs.select("file_name", "destination").distinct()
-    staged = distinct.select("file_name", "destination",
+    Sources are probed in parallel; per destination only one usable source is
+    copied, so a destination named by many notices is written once and never
+    becomes one long task.  It is the one of greatest ``version``, a column that
+    ``pairs`` may have, else the greatest name; where all versions are null the
+    destination is left as it is.  Pairs with an unusable source keep its code; the
+    other pairs of a destination share the code of its copy (0, or -3 when it could
+    not be written)."""
+    version = F.max("version") if "version" in pairs.columns else F.lit(0)
+    distinct = pairs.groupBy("file_name", "destination").agg(version.alias("version"))
+    staged = distinct.select("file_name", "destination", "version",
                              resolve("file_name", mirror_root).alias("_src"),
                              resolve("destination", mirror_root).alias("_dst"))
     probed = probe_manifest(staged.select("_src").distinct())
@@ -162,11 +165,11 @@ def copy_files(pairs: DataFrame, mirror_root: str | None = None) -> DataFrame:
     codes = fresh_dir(staged.sparkSession, "source-codes")
     staged.join(probed.withColumnRenamed("code", "_probe"), "_src").write.parquet(codes)
     with_codes = staged.sparkSession.read.parquet(codes)
-    winners = (with_codes.where(F.col("_probe") == USABLE)
-               .groupBy("destination", "_dst").agg(F.max("_src").alias("_src")))
+    winners = (with_codes.where((F.col("_probe") == USABLE) & F.col("version").isNotNull())
+               .groupBy("destination", "_dst").agg(F.max_by("_src", F.struct("version", "_src")).alias("_src")))
     copied = copy_manifest(winners).select("destination", F.col("code").alias("_copy"))
     return (with_codes.join(copied, "destination", "left")
             .select("file_name", "destination",
                     F.when(F.col("_probe") != USABLE, F.col("_probe"))
-                    .otherwise(F.coalesce(F.col("_copy"), F.lit(WRITE_FAILED)))
+                    .otherwise(F.coalesce(F.col("_copy"), F.lit(USABLE)))
                     .cast("int").alias("code")))

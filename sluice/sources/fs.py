@@ -68,16 +68,16 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return out
 
 
-def list_files(spark: SparkSession, path: str) -> tuple[list[str], bool] | None:
-    """The regular files directly inside a folder and whether it holds folders too;
-    for a file, the file itself.  None when nothing is there."""
+def list_files(spark: SparkSession, path: str) -> tuple[list[str], list[str]] | None:
+    """The regular files and the folders directly inside a folder; for a file, the
+    file itself.  None when nothing is there."""
     fs, hpath = _hadoop(spark, path)
     if not fs.exists(hpath):
         return None
     found = fs.listStatus(hpath)
     paths = _joined(spark, spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
-    files = [p for p, entry in zip(paths, found) if not entry.isDirectory()]
-    return files, len(files) < len(paths)
+    folders = {p for p, entry in zip(paths, found) if entry.isDirectory()}
+    return [p for p in paths if p not in folders], sorted(folders)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

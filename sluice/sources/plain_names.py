@@ -21,6 +21,8 @@ from sluice.sources import fs
 ODD_NAME = re.compile(r"^[_.]|\._COPYING_$|\.(?!gz$)[gG][zZ]$")
 # Copies are named so that they can be told from any other file.
 COPY_NAME = "sluice-copy-"
+# From so many named files of one folder on, the folder is listed.
+SHARED_FOLDER = 4
 # Names of copies sent to all executors at most.
 MAX_BROADCAST_NAMES = 200_000
 
@@ -46,6 +48,17 @@ def plain_copies(spark: SparkSession, files: list[str], compressed: bool = True)
     return folder, names
 
 
+def _contents(spark: SparkSession, paths: list[str]) -> list[tuple[str, tuple[list[str], list[str]] | None]]:
+    """``fs.list_files`` of each path.  Where several files of one folder are named, one
+    listing of the folder answers for all of them."""
+    beside: dict[str, list[str]] = {}
+    for path in paths:
+        beside.setdefault(path.rstrip("/").rpartition("/")[0], []).append(path)
+    files = {fs.path_part(f) for folder, own in beside.items() if folder and len(own) >= SHARED_FOLDER
+             for f in (fs.list_files(spark, folder) or [[]])[0]}
+    return [(p, ([p], []) if fs.path_part(p) in files else fs.list_files(spark, p)) for p in paths]
+
+
 def readable_paths(spark: SparkSession, paths: list[str], recursive: bool = False) -> tuple[list[str], dict[str, str]]:
     """Paths for the text reader, and the file that each copy among them stands for.
 
@@ -53,10 +66,10 @@ def readable_paths(spark: SparkSession, paths: list[str], recursive: bool = Fals
     ``recursive`` folders are left to the reader.  Patterns stand for what they match.
     A path that does not exist is left as it is, so that reading it fails."""
     plain, odd = [], []
-    for path in paths:
-        found = [(path, fs.list_files(spark, path))]
-        if found[0][1] is None:
-            found = [(p, fs.list_files(spark, p)) for p in fs.glob_paths(spark, path)]
+    for path, contents in _contents(spark, paths):
+        found = [(path, contents)]
+        if contents is None:
+            found = _contents(spark, fs.glob_paths(spark, path))
             if not found:
                 plain.append(path)
         for own, (files, folders) in found:

@@ -98,29 +98,24 @@ def test_many_splits(spark):
     assert sorted((r.rank, r.line) for r in ranked) == list(enumerate(sorted(lines), 1))
 
 
-def test_clean_copied_sorts_by_second_field(spark, staging):
-    from sluice.plans.ingest import clean_copied
-    dest = os.path.join(staging, "plain.csv")
-    schema = "fileName string, destination string, skipHeader boolean, offset long"
-    # The greatest source is the one copied, so its notice decides.
-    copied = spark.createDataFrame([("b", dest, True, 5), ("b", dest, False, 1), ("a", dest, False, 9)], schema)
-    target = fresh_dir(spark, "cleaned")
-    manifest = clean_copied(spark, copied, target, None).collect()
-    assert [r.published for r in manifest] == [True]
-    published = os.path.join(target.replace("file:", ""), dest.lstrip("/"))
-    with open(published) as f:
-        assert f.read().split("\n") == ["1,a", "2,b", "2,b", "10,c", ""]
-    # A truncated gzip file, made up for the test, is set aside; the other is published.
+def test_latest_copies_are_sorted_by_second_field(spark, staging):
+    from sluice.plans.ingest import publish_latest
+    source = os.path.join(staging, "plain.csv")
+    # A truncated gzip file, made up for the test, is set aside; the others are published.
     broken = os.path.join(fresh_dir(spark, "broken").replace("file:", ""), "x.csv.gz")
     os.makedirs(os.path.dirname(broken))
     with open(broken, "wb") as f:
         f.write(gzip.compress(b"a\nb\n")[:12])
-    keep = spark.createDataFrame([("a", dest, False, 9), ("a", broken, False, 9)], schema)
+    latest = spark.createDataFrame(
+        [(source, "/out/a.csv", True), (source, "file:/out/a.csv", False), (broken, "/out/b.csv", False)],
+        "fileName string, destination string, skipHeader boolean")
     target = fresh_dir(spark, "cleaned")
-    manifest = clean_copied(spark, keep, target, None).collect()
-    assert sorted((r.published, r.name == broken) for r in manifest) == [(False, True), (True, False)]
-    with open(os.path.join(target.replace("file:", ""), dest.lstrip("/"))) as f:
-        assert f.read().split("\n") == ["id,n", "1,a", "2,b", "2,b", "10,c", ""]
+    got = {r.destination: r for r in publish_latest(spark, latest, target, None).collect()}
+    body = ["1,a", "2,b", "2,b", "10,c", ""]
+    for destination, want in [("/out/a.csv", body), ("file:/out/a.csv", ["id,n", *body])]:
+        with open(got[destination].target.replace("file:", "")) as f:
+            assert f.read().split("\n") == want
+    assert not got["/out/b.csv"].published and not os.path.exists(got["/out/b.csv"].target.replace("file:", ""))
 
 
 def test_failures_leave_sources_in_place(spark, staging):
