@@ -8,7 +8,8 @@ Viterbi decoding picks the best labelling of the whole page.
 
 Pages whose markup names its parts label themselves: blocks under ``article``
 or ``main`` are article text unless an element in between says otherwise.  The
-field learns from a sample of these and is applied to all pages.
+field learns from a sample of these, each with and without what its markup tells, and
+is applied to all pages.
 """
 
 from __future__ import annotations
@@ -50,6 +51,10 @@ OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "toolbar", "widget"}
 ARTICLE_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+# What a page may tell of its parts; pages without it are learned from too.
+TELLING = re.compile(r"in:|name:|declared|tag:(?:" + "|".join(sorted(ARTICLE_TAGS | OTHER_TAGS)) + r")\Z")
+# Elements that hold the rest of the page when they are not closed.
+RAW = {"script", "style", "textarea", "title"}
 START = {"in:article": 2.0, "in:other": -4.0, "prose": 1.0, "links": -1.0}  # weights before training
 
 
@@ -57,14 +62,16 @@ def read_blocks(html: str) -> list[tuple[str, frozenset, float]]:
     """Leaf blocks in page order: text, ancestor features, share of link text."""
     blocks, parts, linked = [], [], 0
     stack: list[tuple[str, frozenset]] = [("", frozenset())]
-    at, hidden = 0, None
+    places: dict[str, list[int]] = {}  # of the open elements of each name
+    solid = [0]                        # places of those that are not inline
+    unclosed: set[str] = set()         # hidden elements that no later tag closes
+    at = 0
 
     def finish() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            around = next(f for tag, f in reversed(stack) if tag not in INLINE)
-            blocks.append((text, around, min(linked / len(text), 1.0)))
+            blocks.append((text, stack[-1][1], min(linked / len(text), 1.0)))
         parts, linked = [], 0
 
     def add(piece: str) -> None:
@@ -73,18 +80,27 @@ def read_blocks(html: str) -> list[tuple[str, frozenset, float]]:
         if any(tag == "a" for tag, _ in stack[-4:]):
             linked += len(piece)
 
-    for match in TOKEN.finditer(html):
-        if hidden is None and match.start() > at:
-            add(html[at:match.start()])
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+        while solid[-1] >= depth:
+            solid.pop()
+
+    while match := TOKEN.search(html, at):
+        add(html[at:match.start()])
         at = match.end()
         if match[2] is None:
             continue
         tag, closing = match[2].lower(), bool(match[1])
-        if hidden is not None:
-            hidden = None if closing and tag == hidden else hidden
-            continue
         if tag in HIDDEN:
-            hidden = None if closing or match[3].endswith("/") else tag
+            if not closing and not match[3].endswith("/") and tag not in unclosed:
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                if end:
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
             continue
         if tag == "br":
             parts.append(" ")
@@ -92,17 +108,17 @@ def read_blocks(html: str) -> list[tuple[str, frozenset, float]]:
         if tag not in INLINE:
             finish()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 200), -1)
-                          if stack[i][0] == tag), None)
-            if depth:
-                del stack[depth:]
+            # An inline element does not reach out of the block around its end.
+            if places.get(tag) and (tag not in INLINE or places[tag][-1] > solid[-1]):
+                close(places[tag][-1])
         elif tag not in VOID:
-            block = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
-            if tag not in INLINE and tag in ENDED_BY.get(stack[block][0], ()):
-                del stack[block:]
+            if tag not in INLINE and tag in ENDED_BY.get(stack[solid[-1]][0], ()):
+                close(solid[-1])
+            if tag not in INLINE:
+                solid.append(len(stack))
+            places.setdefault(tag, []).append(len(stack))
             stack.append((tag, _features(stack[-1][1], tag, match[3])))
-    if hidden is None:
-        add(html[at:])
+    add(html[at:])
     finish()
     return blocks
 
@@ -111,9 +127,11 @@ def _features(parent: frozenset, tag: str, attributes: str) -> frozenset:
     if tag in INLINE:
         return parent
     own = {f"tag:{tag}"} if tag.isalnum() and len(tag) < 12 else set()
-    names = {word for found in NAMED.findall(attributes) for value in found
-             for word in re.findall("[a-z]+", value.lower())} if attributes else set()
-    if tag in OTHER_TAGS or names & OTHER_NAMES:
+    values = [v.lower() for found in NAMED.findall(attributes) for v in found] if attributes else []
+    # Of an article's names only whole ones count: "comment", but not "share-enabled".
+    names = {word for value in values for word in (
+        value.split() if tag in ARTICLE_TAGS else re.findall("[a-z]+", value))}
+    if tag in OTHER_TAGS or names & OTHER_NAMES and tag != "main":
         parent = parent - {"in:article"}
         own |= {"in:other", *(f"name:{n}" for n in names & OTHER_NAMES)}
     elif tag in ARTICLE_TAGS or names & ARTICLE_NAMES:
@@ -125,11 +143,19 @@ def _features(parent: frozenset, tag: str, attributes: str) -> frozenset:
 
 def block_features(block: tuple[str, frozenset, float]) -> list[str]:
     text, around, linked = block
+    words = text.lower().split() if len(text) < 100 else []
     return [*around, f"length:{min(int(math.log2(len(text))), 10)}", f"linked:{round(linked * 4)}",
+            *{f"word:{word.strip('.,:;!?')}" for word in words},
             *(["links"] if linked > 0.5 else []),
             *(["prose"] if text[-1] in ".!?:\"'»”…" and " " in text else [])]
 
 
+def untold(blocks: list) -> list:
+    """The blocks of a page as if its markup did not tell what its parts are."""
+    return [(text, frozenset(f for f in around if not TELLING.match(f)), linked)
+            for text, around, linked in blocks]
+
+
 def own_labels(blocks: list) -> list[int] | None:
     """Labels from the page's own markup; None if it declares no article."""
     if not any("declared" in around for _, around, _ in blocks):
@@ -211,7 +237,7 @@ def train_field(pages: DataFrame, max_pages: int = 400, max_chars: int = 200_000
         blocks = read_blocks(row["html"])
         labels = own_labels(blocks)
         if labels:
-            labelled.append((blocks, labels))
+            labelled += [(blocks, labels), (untold(blocks), labels)]
     field = BlockField()
     field.learn(labelled)
     return field

@@ -59,8 +59,8 @@ def word_stats(text: bytes, lines: list[bytes]) -> tuple[int, ...]:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """Per document: its STATS, a hash of the set of its normal lines, and for
-    each of them its hash and its words over all occurrences."""
+    """Per document: its STATS, a hash of the set of its lines as they are, and for
+    each of its normal lines the hash and the words over all occurrences."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from xxhash import xxh64_intdigest
@@ -74,9 +74,8 @@ def _line_table(docs: DataFrame) -> DataFrame:
                 for line in map(normal_line, lines):
                     if line:
                         words[line] = words.get(line, 0) + line.count(b" ") + 1
-                own = [xxh64_intdigest(line) >> 1 for line in words]
-                wholes.append(xxh64_intdigest(b"".join(x.to_bytes(8, "little") for x in sorted(own))) >> 1)
-                hashes += own
+                wholes.append(xxh64_intdigest(b"\n".join(sorted({line.strip() for line in lines}))) >> 1)
+                hashes += [xxh64_intdigest(line) >> 1 for line in words]
                 counts += words.values()
                 offsets.append(len(hashes))
             lines = pa.StructArray.from_arrays(
@@ -99,9 +98,9 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float =
     ignored).
 
     A line is boilerplate of a host (``source``) if more than ``min_documents``
-    and more than ``max_share`` of the host's documents have it.  Documents
-    count as different only if their sets of lines differ, so copies of one
-    document never make its lines boilerplate.  Returns one row per row of
+    and more than ``max_share`` of the host's documents have it.  For both numbers,
+    documents count as different only if their sets of lines differ, so copies of one
+    document never make its lines boilerplate and never hide that of others.  Returns one row per row of
     ``docs``: doc_id, the row key, the word statistics, base_failed (under
     ``min_words`` words, or more than ``max_repeated`` of them in repeated
     windows), removed_words, removed_lines (hashes) and kept, which is false if
@@ -110,7 +109,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, max_share: float =
     """
     table = stored(_line_table(docs).withColumn("row", F.monotonically_increasing_id()), "lines")
     lines = table.select("row", "host", "whole", F.explode("lines").alias("l")).select("row", "host", "whole", "l.*")
-    limits = table.groupBy("host").agg(
+    limits = table.select("host", "whole").distinct().groupBy("host").agg(
         F.greatest(F.lit(min_documents), F.count("*") * max_share).alias("most"))
     common = (lines.groupBy("host", "line", "whole").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("documents"))

@@ -147,7 +147,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     order = ["doc_id", "__hash"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("__hash"))
-    sorted_texts = texts.repartitionByRange(files or docs.rdd.getNumPartitions(), *order).sortWithinPartitions(*order)
+    sorted_texts = texts.repartitionByRange(
+        files or max(1, docs.rdd.getNumPartitions()), *order).sortWithinPartitions(*order)
     sorted_texts.select("doc_id", "text").mapInArrow(run, MANIFEST).write.parquet(f"{folder}/manifest")
     spark.createDataFrame([(digest, dictionary)], "sha256 binary, dictionary binary").coalesce(1).write.parquet(
         f"{folder}/dictionary")
