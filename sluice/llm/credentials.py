@@ -1,25 +1,21 @@
 """Secrets in texts: credential patterns, and strings that look random.
 
 Long strings of letters and digits are tested for randomness over the alphabet
-of their likely encoding: whether all symbols are equally frequent, whether the
-halves of the alphabet alternate as often as by chance, and whether neighbours
-are unrelated.  Ordinary names and codes fail.  Strings are called ordinary
-with a controlled rate of false calls, separately for each class of lengths,
-as short strings can hardly fail; what is left is reported.  All expressions
-are built-in column functions.
+of their likely encoding: how evenly they use its symbols, how often they change
+between runs of letters, capitals and digits, and whether neighbours are
+unrelated.  What counts is how rarely a name or code of that length, put together
+from words and numbers, looks as random.  Among the strings of one text the share of
+false reports is controlled, so a text's spans do not depend on other texts.
+All expressions are built-in column functions.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import stored
-
 WORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]  # lower case, as ASSIGN has them
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -32,7 +28,13 @@ LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 # Encodings, narrowest first: the letters that a string may have.
 ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + UPPER,
              DIGITS + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/-_"]
-STEP = 0.05  # width of a p-value class, as a power of ten
+# Names put together from words and numbers, of any length n: the share of equal ones
+# among all pairs of their symbols, its spread, and their changes of run over n.
+EQUAL_PAIRS, EQUAL_SPREAD, RUN_CHANGES = 0.06, 0.02, 0.1
+RUN_CHANGE = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"
+SEPARATORS = r"[+/_=-]"
+LEAST_SYMBOLS = 16  # without separators; shorter strings tell too little
+SERIES = 0.001  # neighbours that random strings have less often are a series, as in abcdef
 
 
 def _matches(text: Column, likely: Column, pattern: str, value_group: int = 0,
@@ -60,63 +62,36 @@ def _matches(text: Column, likely: Column, pattern: str, value_group: int = 0,
 
 
 def _tail(z: Column) -> Column:
-    """Probability of a normal value at least as far from zero as ``z``."""
-    size = F.least(F.abs(z), F.lit(12.0))
-    return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * size + 0.07056 * F.pow(size, 3))))
-
-
-def _randomness(text: Column, alphabet: Column) -> Column:
-    """Smallest p-value of the three tests, corrected for their number."""
-    k, n = F.length(alphabet).cast("double"), F.length(text).cast("double")
-    squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda total, c: total + F.pow(
-        n - F.length(F.replace(text, c, F.lit(""))), F.lit(2)))
-    uniform = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
+    """Probability of a normal value above ``z``."""
+    size = F.greatest(F.lit(-12.0), F.least(z, F.lit(12.0)))
+    return 1 / (1 + F.exp(1.5976 * size + 0.07056 * F.pow(size, 3)))
+
+
+def _alphabet(text: Column) -> Column:
+    """The letters of the narrowest encoding that ``text`` may have."""
+    return F.coalesce(*[F.when(F.length(F.translate(text, a, "")) == 0, F.lit(a))
+                        for a in ENCODINGS], F.lit(ENCODINGS[-1]))
+
+
+def _ordinary(text: Column, alphabet: Column) -> Column:
+    """Probability that a name or code of the length of ``text`` looks as random."""
+    k, n = F.length(alphabet).cast("double"), F.greatest(F.length(text), F.lit(2)).cast("double")
+    # The chi-squared statistic of even use is k / n * squares - n.  Its only part that
+    # varies at one length is the number of equal pairs, which needs no alphabet size.
+    squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda total, c: total + F.when(
+        c == "", 0.0).otherwise(F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2))))
+    even = (EQUAL_PAIRS - (squares - n) / (n * (n - 1))) / EQUAL_SPREAD
+    # The root of a count has a spread of one half, whatever its mean.
+    runs = 2 * (F.sqrt(F.regexp_count(text, F.lit(RUN_CHANGE)).cast("double")) - F.sqrt(RUN_CHANGES * n))
     places = F.transform(F.slice(F.split(text, ""), 1, F.length(text)),
                          lambda c: F.instr(alphabet, c) - (k + 1) / 2)
-    pairs = F.slice(F.zip_with(places, F.slice(places, 2, F.length(text)), lambda a, b: F.struct(
-        a.alias("a"), b.alias("b"))), 1, F.length(text) - 1)
-    high = F.size(F.filter(places, lambda x: x > 0)).cast("double")
-    expected = 2 * high * (n - high) / n
-    changes = F.size(F.filter(pairs, lambda x: (x["a"] > 0) != (x["b"] > 0)))
-    runs = (changes - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-3)))
-    serial = F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x["a"] * x["b"]) / (
-        F.sqrt(n) * (k * k - 1) / 12)
-    return F.least(F.lit(1.0), 3 * F.least(
-        _tail(F.greatest(uniform, F.lit(0.0))), _tail(runs), _tail(serial)))
-
-
-def _tested(candidates: Column) -> Column:
-    """Candidates as (start, end, class, p): class is that of their length, p a
-    power of ten in steps, rounded up."""
-    def test(x: Column) -> Column:
-        text = F.rtrim(x["value"], F.lit("="))
-        fitting = F.coalesce(*[F.when(F.length(F.translate(text, a, "")) == 0, F.lit(a))
-                               for a in ENCODINGS], F.lit(ENCODINGS[-1]))
-        power = F.log10(F.greatest(_randomness(text, fitting), F.lit(1e-30)))
-        return F.struct(x["start"].alias("start"), x["end"].alias("end"),
-                        F.floor(2 * F.log2(x["end"] - x["start"])).cast("int").alias("class"),
-                        F.ceil(power / STEP).cast("int").alias("p"))
-
-    return F.transform(candidates, test)
-
-
-def _ordinary_below(scanned: DataFrame, rate: float) -> dict[int, int]:
-    """For each class of lengths, the largest p (in steps) at which strings are
-    called ordinary so that at most ``rate`` of the calls are false: the last
-    one that is under ``rate`` times its rank over the number of strings."""
-    classes = (scanned.select(F.explode("__tested").alias("x")).groupBy("x.class", "x.p")
-               .count().orderBy("class", "p").collect())
-    totals, seen, limits = defaultdict(int), defaultdict(int), {}
-    for row in classes:
-        totals[row["class"]] += row["count"]
-    for row in classes:
-        seen[row["class"]] += row["count"]
-        if row["p"] * STEP <= math.log10(rate * seen[row["class"]] / totals[row["class"]]):
-            limits[row["class"]] = row["p"]
-    return limits
-
-
-def find_secrets(docs: DataFrame, columns: list[str], false_rate: float = 0.05) -> DataFrame:
+    products = F.zip_with(places, F.slice(places, 2, F.length(text)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
+    serial = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / (F.sqrt(n) * (k * k - 1) / 12)
+    return F.when((F.length(text) < LEAST_SYMBOLS) | (2 * _tail(F.abs(serial)) < SERIES), 1.0).otherwise(
+        _tail((even + runs) / F.sqrt(F.lit(2.0))))
+
+
+def find_secrets(docs: DataFrame, columns: list[str], false_rate: float = 0.01) -> DataFrame:
     """Find secrets in every whole ``text`` of ``docs``.
 
     Returns ``columns`` of each row and ``__spans``: an array of (start, kind,
@@ -124,6 +99,11 @@ def find_secrets(docs: DataFrame, columns: list[str], false_rate: float = 0.05)
     KINDS from 0.  Kinds are assignments to a name such as password, access
     keys, long hexadecimal strings, and other strings that look random and
     touch none of these.  A null or empty text has no spans.
+
+    ``false_rate`` bounds the expected share of ordinary strings among the random
+    ones reported in a text: its strings are ordered by how rarely a name looks as
+    random, and reported up to the last one below the rate times its rank over
+    their number.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lower = F.lower(text)
@@ -131,18 +111,26 @@ def find_secrets(docs: DataFrame, columns: list[str], false_rate: float = 0.05)
     spans = [_matches(text, named, ASSIGN, value_group=2, least=6),
              _matches(text, F.contains(text, F.lit("AKIA")), ACCESS),
              _matches(text, F.lit(True), HEX)]
-    codes = _matches(text, F.regexp_like(text, F.lit("[0-9]")), CANDIDATE)
     kinds = [_of_kind(x, kind) for kind, x in enumerate(spans)]
-    scanned = stored(docs.select(
+    scanned = docs.select(
         *columns, F.array_sort(F.concat(*kinds)).alias("__base"),
-        _tested(codes).alias("__tested")), "secrets")
-    limits = _ordinary_below(scanned, false_rate)
-    limit = F.create_map(*[F.lit(x) for pair in (limits or {-1: 0}).items() for x in pair])
-    random = F.filter("__tested", lambda x: (
-        x["p"] > F.coalesce(limit[x["class"]], F.lit(-10 ** 6)))
-        & ~F.exists("__base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    more = _of_kind(random, KINDS.index("random"))
-    return scanned.select(*columns, F.array_sort(F.concat("__base", more)).alias("__spans"))
+        _matches(text, F.regexp_like(text, F.lit("[0-9]")), CANDIDATE).alias("__codes"))
+    free = F.filter("__codes", lambda x: ~F.exists(
+        "__base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    # One step each, as a lambda's expressions are computed again wherever they are used.
+    plain = F.transform(free, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), F.regexp_replace(x["value"], SEPARATORS, "").alias("text")))
+    encoded = F.transform(plain, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("text"), _alphabet(x["text"]).alias("alphabet")))
+    tested = scanned.select(*columns, "__base", F.transform(encoded, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"),
+        _ordinary(x["text"], x["alphabet"]).alias("p"))).alias("__tested"))
+    share = false_rate / F.greatest(F.size("__tested"), F.lit(1))
+    limit = F.array_max(F.transform(F.array_sort(F.col("__tested.p")), lambda p, rank: F.when(
+        p <= share * (rank + 1), p).otherwise(-1.0)))
+    limited = tested.select(*columns, "__base", "__tested", limit.alias("__limit"))
+    more = _of_kind(F.filter("__tested", lambda x: x["p"] <= F.col("__limit")), KINDS.index("random"))
+    return limited.select(*columns, F.array_sort(F.concat("__base", more)).alias("__spans"))
 
 
 def _of_kind(spans: Column, kind: int) -> Column:
