@@ -1,7 +1,11 @@
+import re
+from collections import Counter, defaultdict
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.plans import ledger
 from sluice.plans import notices as Q
 from tests import brute
 from tests.oracle import assert_same, bag
@@ -33,6 +37,57 @@ def test_decode_matches_plain_rules(spark, request, which):
     assert bag(Q.rejected(spark, folder).collect()) == bag(rej)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_jobs_on_decoded_notices_match_plain_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    current, legacy = [], []
+    for r in _records(folder).itertuples():
+        old = r.topic == "legacy-notices"
+        d = brute.decode(r.text, old)
+        if d is not None:
+            (legacy if old else current).append((r.topic, r.partition, r.offset, *d))
+
+    unskipped = [d for d in current if not d[7]]
+    assert 0 < len(unskipped) < len(current)
+    assert bag(Q.skip_filtered(spark, folder).collect()) == bag(unskipped)
+    widened = [(*d[:3], str(d[3]), *d[4:], False) for d in legacy]
+    assert bag(Q.all_notifications(spark, folder).collect()) == bag(current + widened)
+
+    def word(v):
+        return "null" if v is None else str(v).lower() if isinstance(v, bool) else str(v)
+
+    assert bag(Q.rendered(spark, folder).collect()) == bag(
+        [(*d[:3], ":".join(map(word, d[3:]))) for d in current + legacy])
+
+    files, notices = defaultdict(set), Counter()
+    for d in current:
+        if d[3] is not None:
+            notices[d[3]] += 1
+            files[d[3]].update({d[4]} - {None})
+    assert bag(Q.task_id_collisions(spark, folder).collect()) == bag(
+        [(t, notices[t], len(names)) for t, names in files.items() if len(names) >= 2])
+
+    asked = Counter(int(d[3]) for d in unskipped if d[3] is not None and re.fullmatch("-?[0-9]+", d[3])
+                    and -2**63 <= int(d[3]) < 2**63)
+    status = pd.read_parquet(f"{folder}/task_status.parquet", dtype_backend="pyarrow")
+    logged = Counter(int(t) for t in status["task_id"].dropna())
+    assert bag(ledger.notification_ledger_reconcile(spark, folder).collect()) == bag(
+        [(t, asked[t], logged[t], "both" if asked[t] and logged[t] else "notice_only" if asked[t] else "ledger_only")
+         for t in asked.keys() | logged.keys()])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_partition_load_matches_plain_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    pins = pd.read_parquet(f"{folder}/route_pins.parquet")
+    pinned = dict(zip(pins["prefix"], pins["partition"]))
+    load = Counter()
+    for value in pd.read_parquet(f"{folder}/token_records.parquet")["value"].dropna():
+        text = bytes(value).decode("utf-8", "replace")
+        load[int(pinned.get(text.split(":")[0], brute.java_hash(text) % (6 - len(pinned)) + len(pinned)))] += 1
+    assert bag(Q.partition_load(spark, folder).collect()) == bag(load.items())
+
+
 def test_notification_examples(spark):
     from pyspark.sql import functions as F
     from sluice.functions.notices import decode, render, NOTICE_FIELDS, LEGACY_FIELDS
