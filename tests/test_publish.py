@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sluice.session import fresh_dir
 from sluice.sinks.single_file import publish_single_files
+from sluice.sources import fs
 from sluice.sources.text import scan_lines
 
 
@@ -48,3 +49,20 @@ def test_existing_target_is_kept(spark):
     assert kept.first().published is True
     with open(os.path.join(target.replace("file:", ""), "a.txt")) as f:
         assert f.read() == "x\n"
+
+
+def test_calls_do_not_grow_with_the_files(spark, monkeypatch):
+    """Files are moved into place and listed without a call to the session for each."""
+    calls, ask = [], fs._hadoop
+    monkeypatch.setattr(fs, "_hadoop", lambda *args: calls.append(args) or ask(*args))
+    used = []
+    for count in (3, 60):
+        calls.clear()
+        rows = spark.range(count).select(F.format_string("%d.txt", "id").alias("name"), F.lit("x").alias("line"))
+        target = fresh_dir(spark, "publish-calls")
+        manifest = publish_single_files(spark, rows, target, expected_names=[f"empty {i}" for i in range(count)])
+        assert manifest.where("published").count() == 2 * count
+        assert len(fs.list_dir(spark, target)) == 2 * count
+        assert scan_lines(spark, [r.target for r in manifest.where("parts > 0").collect()]).count() == count
+        used.append(len(calls))
+    assert used[1] <= used[0] + 5
