@@ -5,9 +5,9 @@ small integers into 32-bit writables, so the pairs stay in the JVM.  All files
 are read as one RDD with Hadoop's text input format, whose keys are the exact
 byte offsets of the lines, also where a split cuts a line or its end, and that
 RDD is saved once through the current and once through the older Hadoop output
-API.  Part ``i`` of an output holds the i-th input split, so each source file
-owns a known range of parts, which is how the read-back restores the file of
-every record.
+API.  A part of an output holds one split of a large file, or many small files one
+after the other.  Offset 0 stands only at the start of a file, which is how the
+read-back restores the file of every record.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.functions.text import strip_cr
 from sluice.sources import fs
 from sluice.sources.plain_names import ODD_NAME, plain_copies
+from sluice.sources.text import decoded_file_path, open_text
 
 _LONG = "org.apache.hadoop.io.LongWritable"
 _TEXT = "org.apache.hadoop.io.Text"
@@ -34,7 +35,26 @@ _CODEC = re.compile(r"\.(gz|bz2|deflate|lz4|snappy|zst)$", re.IGNORECASE)
 class Export:
     new_api_dir: str
     old_api_dir: str
-    sources: list[str]   # the source file of each part
+    sources: list[list[str]]   # the source files of each part, in order
+
+
+# Files up to this size share parts, of about PART_BYTES each.
+SMALL_FILE, PART_BYTES = 16 << 20, 64 << 20
+# A file of so many bytes may be only a byte order mark, which is no line.
+_MARK_BYTES = 3
+
+
+def _small_files(spark: SparkSession, read: list[str], limit: int) -> dict[str, int]:
+    """The size of each file of up to ``limit`` bytes that has lines for certain."""
+    folders = {f.rpartition("/")[0] for f in read}
+    sizes = {fs.path_part(e.path): e.length for folder in folders for e in fs.list_dir(spark, folder) if not e.is_dir}
+    small = {f: size for f in read if 0 < (size := sizes.get(fs.path_part(f), 0)) <= limit and size != _MARK_BYTES}
+    packed = [f for f in small if _CODEC.search(f)]
+    if packed:
+        found = open_text(spark, packed)[0].select(decoded_file_path().alias("path")).distinct()
+        filled = {re.sub("^/+", "/", fs.path_part(r["path"])) for r in found.collect()}
+        small = {f: size for f, size in small.items() if f not in set(packed) or fs.path_part(f) in filled}
+    return small
 
 
 def _cls(jvm, name: str):
@@ -62,14 +82,35 @@ def export_offset_lines(spark: SparkSession, files: list[str], new_api_dir: str,
     folder, copies = plain_copies(spark, odd, compressed) if odd else ("", {})
     read = [*set(files).difference(odd), *(f"{folder}/{name}" for name in copies)]
     given = {fs.path_part(f): f for f in files}
+
+    def source(path: str) -> str:
+        path = fs.path_part(path)
+        return copies.get(path.rsplit("/", 1)[-1]) or given[path]
+
+    def open_lines(paths: list[str], conf):
+        return sc._jsc.newAPIHadoopFile(
+            ",".join(paths), _cls(jvm, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"),
+            _cls(jvm, _LONG), _cls(jvm, _TEXT), conf)
+
     sources = []
     if read:
-        lines = sc._jsc.newAPIHadoopFile(
-            ",".join(read), _cls(jvm, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"),
-            _cls(jvm, _LONG), _cls(jvm, _TEXT), conf)
-        for part in lines.rdd().partitions():
-            path = fs.path_part(str(part.serializableHadoopSplit().value().getPath().toString()))
-            sources.append(copies.get(path.rsplit("/", 1)[-1]) or given[path])
+        sizes = _small_files(spark, read, min(SMALL_FILE, split_bytes or SMALL_FILE))
+        small, large = list(sizes), [f for f in read if f not in sizes]
+        lines = None
+        if small:
+            # One split for each file, in the given order.
+            whole = jvm.org.apache.hadoop.conf.Configuration(conf)
+            whole.set("mapreduce.input.fileinputformat.split.minsize", str(1 << 60))
+            whole.set("mapreduce.input.fileinputformat.list-status.num-threads", "1")
+            count = max(4 * sc.defaultParallelism, sum(sizes.values()) // PART_BYTES)
+            lines = open_lines(small, whole).coalesce(min(len(small), count))
+            sources += [[source(small[int(i)]) for i in fs.joined(spark, part.parentsIndices())]
+                        for part in lines.rdd().partitions()]
+        if large:
+            rest = open_lines(large, conf)
+            sources += [[source(str(part.serializableHadoopSplit().value().getPath().toString()))]
+                        for part in rest.rdd().partitions()]
+            lines = lines.union(rest) if lines else rest
         lines.saveAsNewAPIHadoopFile(
             new_api_dir, _cls(jvm, _LONG), _cls(jvm, _TEXT),
             _cls(jvm, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"), conf)
@@ -92,5 +133,13 @@ def read_back(spark: SparkSession, export: Export, old_api: bool = False) -> Dat
         ",".join(f"{folder}/{pattern.format(i)}" for i in range(len(sources))), _SEQUENCE_INPUT, _LONG, _TEXT,
         conf={"mapreduce.input.fileinputformat.split.minsize": str(1 << 60)})
     named = spark.sparkContext.broadcast(sources)
-    rows = pairs.mapPartitionsWithIndex(lambda i, part: ((named.value[i], int(k), v) for k, v in part))
+
+    def name_rows(i, part):
+        files, path = iter(named.value[i]), None
+        for offset, line in part:
+            if path is None or offset == 0:
+                path = next(files)
+            yield path, int(offset), line
+
+    rows = pairs.mapPartitionsWithIndex(name_rows)
     return spark.createDataFrame(rows, schema).withColumn("line", strip_cr("line"))
