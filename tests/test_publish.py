@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from sluice.plans.files import dedupe_text_files
 from sluice.session import fresh_dir
 from sluice.sinks.single_file import publish_single_files
-from sluice.sources import fs
+from sluice.sources import fs, plain_names
 from sluice.sources.text import scan_lines
 
 
@@ -66,3 +67,17 @@ def test_calls_do_not_grow_with_the_files(spark, monkeypatch):
         assert scan_lines(spark, [r.target for r in manifest.where("parts > 0").collect()]).count() == count
         used.append(len(calls))
     assert used[1] <= used[0] + 5
+
+
+def test_deduped_files_are_read_as_a_folder(spark, monkeypatch):
+    """A file of one line leaves an empty one, which does not make the others be named."""
+    source, target = (fresh_dir(spark, f"dedupe-{x}").replace("file:", "") for x in ("in", "out"))
+    os.makedirs(source)
+    for i in range(5):
+        with open(f"{source}/{i}.txt", "w") as f:
+            f.write("head\n" + "a\nb\na\n" * (i > 0))
+    opened, whole = [], plain_names._whole_folders
+    monkeypatch.setattr(plain_names, "_whole_folders", lambda *args: opened.append(whole(*args)) or opened[-1])
+    rows, _ = dedupe_text_files(spark, [f"{source}/{i}.txt" for i in range(5)], target)
+    assert sorted((r.line_no, r.line) for r in rows.collect()) == [(1, "a")] * 4 + [(2, "b")] * 4
+    assert [len(paths) for paths in opened] == [1, 1]
