@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from sluice.functions.paths import rebase
-from sluice.functions.text import (COLON, SPACE, WHITESPACE, csv_fields, first_token,
-                                   normalize_path, split_tokens)
+from sluice.functions.text import (COLON, SPACE, WHITESPACE, base_name, csv_fields, drop_gz_suffix, first_token,
+                                   fit_fields, normalize_path, split_tokens, strip_cr)
 
 
 def _one(spark, values, expr, schema="v string"):
@@ -52,3 +52,29 @@ def test_long_csv_field_and_long_blank_line(spark):
     inner = 'a,""b""' * 150_000
     assert _one(spark, [f'1,"{inner}",z'], csv_fields) == [["1", inner.replace('""', '"'), "z"]]
     assert _one(spark, ["a" + " " * 100_000 + "b  "], lambda c: F.size(split_tokens(c, SPACE))) == [100_001]
+
+
+def test_names_and_line_ends(spark):
+    assert _one(spark, ["a/b c", "a/", "b", "", None], base_name) == ["b c", "", "b", "", None]
+    assert _one(spark, ["a.gz", "a.GZ", ".gz", "agz", "a.gz.csv", None], drop_gz_suffix) == [
+        "a", "a", "", "agz", "a.gz.csv", None]
+    assert _one(spark, ["a\r", "a\r\r", "ö\r", "\ra", "\r", "", None], strip_cr) == [
+        "a", "a\r", "ö", "\ra", "", "", None]
+
+
+def test_fields_are_cut_or_padded_and_parsed_once_for_each_line(spark):
+    # CSV lines made up for the test.
+    rows = spark.createDataFrame([("a,b,c", 2), ('"x,y"', 3), ("a", 0)], "line string, k int").repartition(1)
+    fitted = rows.select(csv_fields(F.col("line")).alias("f"), "k").select(fit_fields("f", "k").alias("v"))
+    assert sorted((r["v"] for r in fitted.collect()), key=len) == [[], ["a", "b"], ["x,y", None, None]]
+
+
+def test_records_are_not_parsed_inside_a_loop_over_their_fields(spark):
+    from sluice.plans.csv_feed import csv_rows
+
+    # CSV lines made up for the test.
+    lines = spark.createDataFrame([("f", 0, "a,b"), ("f", 1, "1,2"), ("f", 2, "3")], "path string, pos long, line string")
+    assert sorted(r["row"] for r in csv_rows(lines).collect()) == ["[1,2]", "[3,null]"]
+    for parsed in (csv_rows(lines),):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert "sequence(" not in plan and "transform(names" not in plan
