@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import csv_fields
+from sluice.functions.text import csv_fields, fit_fields
 from sluice.sources import fs
 from sluice.sources.csv import MAX_BROADCAST_FILES
 from sluice.sources.text import scan_lines
@@ -34,7 +34,7 @@ def records_by_header(lines: DataFrame, max_files: int | None = None) -> DataFra
         headers = F.broadcast(headers)
     fields = filled.join(headers, "path").where(F.col("pos") > F.col("first")).select(
         "path", "names", csv_fields(F.col("line")).alias("fields"))
-    return fields.select("path", "names", F.transform("names", lambda _, i: F.get("fields", i)).alias("values"))
+    return fields.select("path", "names", fit_fields("fields", F.size("names")).alias("values"))
 
 
 def _columns():
@@ -51,13 +51,14 @@ def load_by_header(spark: SparkSession, files: list[str], out_dir: str) -> None:
     """Write the records of all ``files`` to a table per header in ``out_dir``, which
     must be new.  Files without records add nothing."""
     root = out_dir.rstrip("/")
-    records = records_by_header(scan_lines(spark, files), max_files=len(files)).withColumn("columns", _columns())
-    rows = records.select(
-        F.sha2(F.to_json("names"), 256).alias("table"), "names", "columns",
-        F.to_json(F.map_from_arrays(F.concat(F.array(F.lit(FILE)), "columns"), F.concat(F.array("path"), "values")))
-        .alias("value"))
-    rows.select("table", "value").write.partitionBy("table").text(f"{root}/tables")
-    rows.select("table", "names", "columns").distinct().write.parquet(f"{root}/schemas")
+    records = records_by_header(scan_lines(spark, files), max_files=len(files))
+    # Worked out once for each list of names, not for each record.
+    (records.select("names").distinct()
+     .select(F.sha2(F.to_json("names"), 256).alias("table"), "names", _columns().alias("columns"))
+     .write.parquet(f"{root}/schemas"))
+    rows = records.join(spark.read.schema(SCHEMAS).parquet(f"{root}/schemas"), "names").select("table", F.to_json(
+        F.map_from_arrays(F.concat(F.array(F.lit(FILE)), "columns"), F.concat(F.array("path"), "values"))).alias("value"))
+    rows.write.partitionBy("table").text(f"{root}/tables")
 
 
 def open_table(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:

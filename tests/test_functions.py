@@ -71,10 +71,11 @@ def test_fields_are_cut_or_padded_and_parsed_once_for_each_line(spark):
 
 def test_records_are_not_parsed_inside_a_loop_over_their_fields(spark):
     from sluice.plans.csv_feed import csv_rows
+    from sluice.plans.csv_tables import records_by_header
 
     # CSV lines made up for the test.
     lines = spark.createDataFrame([("f", 0, "a,b"), ("f", 1, "1,2"), ("f", 2, "3")], "path string, pos long, line string")
     assert sorted(r["row"] for r in csv_rows(lines).collect()) == ["[1,2]", "[3,null]"]
-    for parsed in (csv_rows(lines),):
+    for parsed in (csv_rows(lines), records_by_header(lines)):
         plan = parsed._jdf.queryExecution().optimizedPlan().toString()
         assert "sequence(" not in plan and "transform(names" not in plan
