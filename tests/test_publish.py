@@ -1,12 +1,13 @@
 """Publishing single files whose lines span many tasks."""
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from sluice.plans.files import dedupe_text_files
 from sluice.session import fresh_dir
-from sluice.sinks.single_file import publish_single_files
+from sluice.sinks.single_file import BY_NAME, publish_single_files
 from sluice.sources import fs, plain_names
 from sluice.sources.text import scan_lines
 
@@ -81,3 +82,13 @@ def test_deduped_files_are_read_as_a_folder(spark, monkeypatch):
     rows, _ = dedupe_text_files(spark, [f"{source}/{i}.txt" for i in range(5)], target)
     assert sorted((r.line_no, r.line) for r in rows.collect()) == [(1, "a")] * 4 + [(2, "b")] * 4
     assert [len(paths) for paths in opened] == [1, 1]
+
+
+def test_files_are_packed_by_name_and_rows_without_a_name_left_out(spark):
+    local = fresh_dir(spark, "by-name").replace("file:", "")
+    rows = spark.createDataFrame([("a.txt", 0, "x"), ("b.GZ", 0, "y"), ("b.GZ", 1, "z"), ("", 0, "no"), (None, 0, "no")],
+                                 "name string, n int, line string")
+    manifest = publish_single_files(spark, rows, local, order_cols=["n"], compression=BY_NAME).collect()
+    assert sorted(r.name for r in manifest if r.published) == ["a.txt", "b.GZ"] and len(manifest) == 2
+    with open(os.path.join(local, "a.txt")) as plain, gzip.open(os.path.join(local, "b.GZ"), "rt") as packed:
+        assert (plain.read(), packed.read()) == ("x\n", "y\nz\n")

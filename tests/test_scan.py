@@ -4,12 +4,13 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators.lines import sort_lines
 from sluice.plans.clean import clean_staged_files
 from sluice.plans.files import dedupe_text_files
 from sluice.session import fresh_dir
-from sluice.sources.text import scan_byte_offsets, scan_lines
+from sluice.sources.text import scan_byte_offsets, scan_lines, scan_plain_lines
 
 STAGED = ["id,n", "2,b", "1,a", "2,b", "id,n", "10,c"]
 
@@ -222,3 +223,28 @@ def test_numbers_are_unique_with_extra_columns(spark):
         F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last"))
     for r in got.collect():
         assert r["rows"] == r["numbers"] == r["last"] + 1
+
+
+def test_small_files_are_read_once_and_as_line_by_line(spark):
+    folder = fresh_dir(spark, "small").replace("file:", "")
+    os.makedirs(folder)
+    # Made up for this test, damaged text included.
+    texts = {"end.txt": b"a\n\nb\r\n\n", "open.txt": b"a\nb", "blank.txt": b"\n", "mark.txt": b"\xef\xbb\xbfa\nb\n",
+             "only mark.txt": b"\xef\xbb\xbf", "damaged.txt": b"x\xff\n\xc3y\r\n\nz", "cr.txt": b"a\rb\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(text)
+    for name, text in {"empty.txt.gz": b"", "packed.txt.gz": b"p\n\nq\n"}.items():
+        with gzip.open(os.path.join(folder, name), "wb") as out:
+            out.write(text)
+        texts[name] = text
+    lines = scan_lines(spark, folder, keep_cr=True)
+    bare = F.hex(F.col("line").cast("binary")).alias("line")
+    found = lines.select("path", "pos", bare).collect()
+    want = {(name, pos, line.hex().upper()) for name, text in texts.items()
+            for pos, line in enumerate(text.removeprefix(b"\xef\xbb\xbf").removesuffix(b"\n").split(b"\n"))
+            if text not in (b"", b"\xef\xbb\xbf")}
+    assert {(os.path.basename(r.path), r.pos, r.line) for r in found} == want and len(found) == len(want)
+    by_line = scan_plain_lines(spark, folder, keep_cr=True).select("path", bare).collect()
+    assert sorted((r.path, r.line) for r in found) == sorted((r.path, r.line) for r in by_line)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
