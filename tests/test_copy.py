@@ -1,6 +1,7 @@
 """Byte copies on the executors, with every result code."""
 
 import os
+import uuid
 
 from sluice.plans.copy import copy_files
 from sluice.session import fresh_dir
@@ -34,3 +35,21 @@ def test_copy_codes(spark):
     with open(f"{root}/out/z.gz", "rb") as f:
         assert f.read() == b"\x1f\x8bnot-gz"
     assert os.path.exists(f"{root}/src/a.csv") and os.path.exists(f"{root}/src/b.csv")
+
+
+def test_pairs_are_computed_once(spark):
+    root, seen = (fresh_dir(spark, x).replace("file:", "") for x in ("once", "passes"))
+    os.makedirs(root)
+    os.makedirs(seen)
+    with open(os.path.join(root, "a"), "w") as out:
+        out.write("text")
+
+    def note(batches):
+        for rows in batches:
+            with open(os.path.join(seen, uuid.uuid4().hex), "w"):
+                yield rows
+
+    pairs = spark.createDataFrame([(f"{root}/a", f"{root}/b")], "file_name string, destination string").coalesce(1)
+    codes = copy_files(pairs.mapInPandas(note, pairs.schema)).collect()
+    assert [r.code for r in codes] == [0] and os.path.exists(os.path.join(root, "b"))
+    assert len(os.listdir(seen)) == 1
