@@ -248,3 +248,14 @@ def test_small_files_are_read_once_and_as_line_by_line(spark):
     by_line = scan_plain_lines(spark, folder, keep_cr=True).select("path", bare).collect()
     assert sorted((r.path, r.line) for r in found) == sorted((r.path, r.line) for r in by_line)
     assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+
+
+def test_lines_carry_the_first_line_of_their_file(spark, staging, monkeypatch):
+    from sluice.sources import text
+    wanted = [(os.path.basename(r.path), r.pos, r.line) for r in scan_lines(spark, staging).collect()]
+    first = {name: line for name, pos, line in wanted if pos == 0}
+    wanted = sorted((*row, first[row[0]]) for row in wanted)
+    for most in (text.WHOLE_BYTES, 10):  # read whole, and line by line
+        monkeypatch.setattr(text, "WHOLE_BYTES", most)
+        rows = scan_lines(spark, staging, with_header=True).collect()
+        assert sorted((os.path.basename(r.path), r.pos, r.line, r.header) for r in rows) == wanted
